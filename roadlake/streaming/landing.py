@@ -100,3 +100,37 @@ def ingest_feeds(spark: SparkSession, transport: Transport, root: str, feeds: It
     if block:
         await_all(queries)
     return queries
+
+
+QUARANTINE = "quarantine"
+
+
+def land_with_quarantine(spark: SparkSession, transport: Transport, root: str, feeds: Iterable[Feed] = FEEDS,
+                         bounded: bool = True) -> list[StreamingQuery]:
+    """Land good messages in their feed tables and divert broken ones, bytes unchanged, to a quarantine table.
+
+    A message is quarantined when its payload is empty, malformed or has a mistyped schema field; messages
+    that are fine or only lack a field land as usual. Six independent queries (five feeds and the
+    quarantine), each exactly-once through its own checkpoint, so together they hold every message once.
+    """
+    from roadlake.operators.audit import QUARANTINED, classify_payloads
+
+    feeds = list(feeds)
+    queries: list[StreamingQuery] = []
+    try:
+        for f in feeds:
+            judged = classify_payloads(read_topic(spark, transport, f.topic))
+            good = judged.filter(~F.col("status").isin(*QUARANTINED))
+            rows = with_event_time(decode_feed(good, f, filter_topic=False))
+            queries.append(land_parquet(rows, lake_target(root, f), bounded=bounded))
+        judged = classify_payloads(read_topic(spark, transport, [f.topic for f in feeds]))
+        bad = judged.filter(F.col("status").isin(*QUARANTINED)).select(
+            "topic", "partition", "offset", "key", "value", F.col("status").alias("reason"))
+        queries.append(land_parquet(bad, lake_target(root, QUARANTINE), bounded=bounded))
+    except BaseException:
+        for q in queries:
+            q.stop()
+        raise
+    if bounded:
+        await_all(queries)
+    return queries
