@@ -25,8 +25,18 @@ class Feed:
         return [f.name for f in self.schema.fields]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {"STRING": T.StringType(), "TIMESTAMP": T.TimestampType(), "DOUBLE": T.DoubleType(),
+          "INT": T.IntegerType(), "BIGINT": T.LongType(), "BINARY": T.BinaryType(), "DATE": T.DateType(),
+          "BOOLEAN": T.BooleanType()}
+
+
+def schema(columns: str) -> T.StructType:
+    """A nullable struct from "name TYPE, name TYPE, ..." with the simple types above."""
+    fields = []
+    for part in columns.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 
 # Landed schemas of the five feeds. Column names, order and types are the contract of the landed tables;
@@ -34,26 +44,26 @@ def _schema(ddl: str) -> T.StructType:
 VEHICLE = Feed(
     "vehicle",
     "vehicle_data",
-    _schema("id STRING, device_id STRING, timestamp TIMESTAMP, location STRING, speed DOUBLE, direction STRING, "
+    schema("id STRING, device_id STRING, timestamp TIMESTAMP, location STRING, speed DOUBLE, direction STRING, "
             "brand STRING, model STRING"),
     ("id", "device_id", "timestamp", "location", "speed", "direction", "brand", "model"),
 )
 GPS = Feed(
     "gps",
     "gps_data",
-    _schema("id STRING, device_id STRING, timestamp TIMESTAMP, speed DOUBLE, direction STRING, vehicle_type STRING"),
+    schema("id STRING, device_id STRING, timestamp TIMESTAMP, speed DOUBLE, direction STRING, vehicle_type STRING"),
     ("id", "device_id", "timestamp", "speed", "direction", "vehicle_type"),
 )
 TRAFFIC = Feed(
     "traffic",
     "traffic_data",
-    _schema("id STRING, device_id STRING, camera_id STRING, timestamp TIMESTAMP, location STRING, snapshot STRING"),
+    schema("id STRING, device_id STRING, camera_id STRING, timestamp TIMESTAMP, location STRING, snapshot STRING"),
     ("id", "device_id", "timestamp", "location", "camera_id", "snapshot"),
 )
 WEATHER = Feed(
     "weather",
     "weather_data",
-    _schema("id STRING, device_id STRING, timestamp TIMESTAMP, location STRING, temperature DOUBLE, "
+    schema("id STRING, device_id STRING, timestamp TIMESTAMP, location STRING, temperature DOUBLE, "
             "weather_condition STRING, precipitation DOUBLE, wind_speed DOUBLE, humidity INT, "
             "air_quality_index DOUBLE"),
     ("id", "device_id", "timestamp", "location", "temperature", "weather_condition", "precipitation", "wind_speed",
@@ -62,7 +72,7 @@ WEATHER = Feed(
 EMERGENCY = Feed(
     "emergency",
     "emergency_data",
-    _schema("id STRING, device_id STRING, timestamp TIMESTAMP, location STRING, incident_id STRING, type STRING, "
+    schema("id STRING, device_id STRING, timestamp TIMESTAMP, location STRING, incident_id STRING, type STRING, "
             "snapshot STRING, status STRING, description STRING"),
     ("id", "device_id", "incident_id", "timestamp", "location", "type", "status", "description"),
 )
@@ -76,11 +86,11 @@ TOPICS: tuple[str, ...] = tuple(f.topic for f in FEEDS)
 OPTIONAL_KEYS: dict[str, frozenset[str]] = {"emergency_data": frozenset({"snapshot"})}
 
 # The broker record as Spark's Kafka source exposes it; the offline log keeps the same columns in Parquet.
-ENVELOPE = _schema("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+ENVELOPE = schema("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
                    "timestampType INT")
 
 # What a producer hands to the broker: the event time travels as epoch milliseconds.
-OUTGOING = _schema("topic STRING, key BINARY, value BINARY, timestamp_ms BIGINT")
+OUTGOING = schema("topic STRING, key BINARY, value BINARY, timestamp_ms BIGINT")
 
 
 def feed(topic_or_name: str) -> Feed:

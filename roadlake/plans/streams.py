@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.feeds import VEHICLE, WEATHER, Feed
+from roadlake.feeds import VEHICLE, WEATHER, Feed, schema
 from roadlake.operators.decode import decode_feed
 from roadlake.operators.tracks import planned_routes
 from roadlake.plans.common import bounded_broadcast, table
@@ -20,7 +20,7 @@ from roadlake.sources.transport import ParquetLog, Transport, read_topic
 from roadlake.streaming.aggregations import dedup_within_watermark, join_vehicle_weather
 from roadlake.streaming.tracks import TRACK_SCHEMA, track_positions
 
-STEP_SCHEMA = T.StructType.fromDDL("journey_id BIGINT, seq INT, gap_s INT, dlat_u INT, dlon_u INT")
+STEP_SCHEMA = schema("journey_id BIGINT, seq INT, gap_s INT, dlat_u INT, dlon_u INT")
 
 
 def decoded_stream(spark: SparkSession, transport: Transport, feed: Feed) -> DataFrame:
