@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,19 +55,25 @@ def cell_hours(weather: DataFrame) -> DataFrame:
             .join(shifted(-1, "next_aqi"), key, "left"))
 
 
-AQI_FEATURES = ["aqi", "lag1", "lag2", "readings", "hour_of_day"]
+AQI_FEATURES = ["aqi", "lag1", "lag2", "cell_mean", "cell_hours", "readings"]
 
 
 def aqi_forecast(weather: DataFrame, train_fraction: float = 0.75) -> DataFrame:
     """Forecast each cell's next-hour mean air quality index.
 
-    Trains a gradient-boosted regressor on the earlier `train_fraction` of the period and predicts every
-    (cell, hour) that has a next hour; `split` says whether a row was used for training or held out, so the
-    held-out error can be read off the result. Missing lags take the current hour's value.
+    Features use only the past and present of a cell: this hour's mean, the two previous hours (this hour's
+    value when missing) and the cell's running mean over all hours so far. A ridge-regularised linear model is
+    trained on the earlier `train_fraction` of the period and predicts every (cell, hour) that has a next
+    hour; `split` marks training and held-out rows so the held-out error can be read off the result. When the
+    readings carry little signal the model falls back towards the mean instead of fitting noise.
     """
+    from pyspark.sql import Window
+
+    so_far = Window.partitionBy("cell_lat", "cell_lon").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     rows = (cell_hours(weather).filter(F.col("next_aqi").isNotNull())
             .withColumn("lag1", F.coalesce("aqi_lag1", "aqi")).withColumn("lag2", F.coalesce("aqi_lag2", "lag1"))
-            .withColumn("hour_of_day", F.hour("hour").cast("double"))
+            .withColumn("cell_mean", F.avg("aqi").over(so_far))
+            .withColumn("cell_hours", F.count(F.lit(1)).over(so_far).cast("double"))
             .withColumn("readings", F.col("readings").cast("double")))
     span = rows.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if span is None or span["lo"] is None:
@@ -76,8 +82,9 @@ def aqi_forecast(weather: DataFrame, train_fraction: float = 0.75) -> DataFrame:
     cut = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
     rows = rows.withColumn("split", F.when(F.col("hour") <= F.lit(cut), "train").otherwise("test"))
     features = VectorAssembler(inputCols=AQI_FEATURES, outputCol="features").transform(rows)
-    model = GBTRegressor(featuresCol="features", labelCol="next_aqi", predictionCol="predicted_next_aqi",
-                         maxDepth=4, maxIter=30, seed=11).fit(features.filter(F.col("split") == "train"))
+    model = LinearRegression(featuresCol="features", labelCol="next_aqi", predictionCol="predicted_next_aqi",
+                             regParam=1.0, elasticNetParam=0.0, standardization=True).fit(
+        features.filter(F.col("split") == "train"))
     return model.transform(features).select("cell_lat", "cell_lon", "hour", "aqi",
                                             F.col("next_aqi").alias("actual_next_aqi"), "predicted_next_aqi", "split")
 

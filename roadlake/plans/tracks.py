@@ -143,8 +143,7 @@ def rebuild_tracks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def journey_arrivals(spark: SparkSession, tables: str) -> DataFrame:
-    arrivals = TR.journey_arrivals(_positions(spark, tables), table(spark, tables, "journeys"))
-    return arrivals.drop("started_at") if "started_at" in arrivals.columns else arrivals
+    return TR.journey_arrivals(_positions(spark, tables), table(spark, tables, "journeys"))
 
 
 def route_travel_times(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,7 +168,6 @@ def device_daily_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def eta_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Minutes to arrival for journeys under way, learned from the journeys that arrived."""
     positions = _positions(spark, tables)
-    arrivals = TR.journey_arrivals(positions, table(spark, tables, "journeys"))
-    return L.eta_prediction(positions, arrivals.join(table(spark, tables, "journeys").select("journey_id", "started_at"),
-                                                     "journey_id"))
+    return L.eta_prediction(positions, TR.journey_arrivals(positions, table(spark, tables, "journeys")))
