@@ -50,11 +50,19 @@ def _feed_case(per_feed) -> Column:
 
 
 def landed_fingerprints(log: DataFrame) -> DataFrame:
-    """(topic, id, fp) for every landed row of the five feeds, decoded as landing decodes them."""
-    text = payload_text(F.col("value"))
+    """(topic, id, fp) for every landed row of the five feeds, decoded as landing decodes them.
+
+    Each payload is parsed once, against its own feed's schema, into a struct column; fields are read from it.
+    """
+    text = F.col("_text")
+    rows = (log.filter(F.col("topic").isin(list(TOPICS))).select("topic", payload_text(F.col("value")).alias("_text"))
+            .withColumn("_object", is_object_text(text)))
+    for f in FEEDS:
+        rows = rows.withColumn(f"_decoded_{f.name}", F.when((F.col("topic") == f.topic) & F.col("_object"),
+                                                            F.from_json(text, f.schema)))
 
     def per_feed(f: Feed) -> Column:
-        decoded = F.when(is_object_text(text), F.from_json(text, f.schema))
+        decoded = F.col(f"_decoded_{f.name}")
 
         def value_of(name: str) -> Column:
             if name == "location":
@@ -63,8 +71,8 @@ def landed_fingerprints(log: DataFrame) -> DataFrame:
             return decoded[name]
         return F.struct(decoded["id"].alias("id"), _fingerprint(f, value_of).alias("fp"))
 
-    rows = log.filter(F.col("topic").isin(list(TOPICS))).select("topic", _feed_case(per_feed).alias("_r"))
-    return rows.select("topic", F.col("_r.id").alias("id"), F.col("_r.fp").alias("fp"))
+    out = rows.select("topic", _feed_case(per_feed).alias("_r"))
+    return out.select("topic", F.col("_r.id").alias("id"), F.col("_r.fp").alias("fp"))
 
 
 def sent_fingerprints(readings: DataFrame, reading_id: str = "reading_id") -> DataFrame:

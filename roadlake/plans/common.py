@@ -19,10 +19,18 @@ from roadlake.sources.transport import read_log
 BROADCAST_MAX_ROWS = 100_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots (a small table, or one large
+    row group) round-robin over all slots, so per-row work such as JSON decoding runs in parallel. A large
+    input already has more splits than slots and is left as it is, without a shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def messages(spark: SparkSession, tables: str) -> DataFrame:
     """The whole broker log as a batch."""
     configure(spark)
-    return read_log(spark, broker_log(tables))
+    return spread(read_log(spark, broker_log(tables)))
 
 
 def landed(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
@@ -37,7 +45,7 @@ def clean(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables, name)
+    return spread(read_table(spark, tables, name))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -21,11 +21,18 @@ class KafkaTransport:
 
     bootstrap_servers: str
     options: dict[str, str] = field(default_factory=dict)
+    min_partitions: int | None = None
 
-    def reader_options(self, topic: str | list[str], starting: str = "earliest") -> dict[str, str]:
-        topics = topic if isinstance(topic, str) else ",".join(topic)
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": topics,
-                "startingOffsets": starting, "failOnDataLoss": "true", **self.options}
+    def reader_options(self, topic: str | list[str] | None, starting: str = "earliest") -> dict[str, str]:
+        """Reader options for some topics (all topics when None); `min_partitions` splits large offset ranges
+        into more tasks than topic partitions, so per-message decoding uses every core without a shuffle."""
+        chosen = ({"subscribePattern": ".*"} if topic is None
+                  else {"subscribe": topic if isinstance(topic, str) else ",".join(topic)})
+        opts = {"kafka.bootstrap.servers": self.bootstrap_servers, **chosen,
+                "startingOffsets": starting, "failOnDataLoss": "true"}
+        if self.min_partitions:
+            opts["minPartitions"] = str(self.min_partitions)
+        return {**opts, **self.options}
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,7 @@ def read_log(spark: SparkSession, transport: Transport, topics: str | list[str]
     """Every message the transport holds, as a bounded batch, optionally limited to some topics."""
     if isinstance(transport, KafkaTransport):
         df = (spark.read.format("kafka")
-              .options(**transport.reader_options(topics or ".*", "earliest"))
+              .options(**transport.reader_options(topics, "earliest"))
               .option("endingOffsets", "latest").load())
         return df.select(*ENVELOPE.fieldNames())
     df = spark.read.schema(ENVELOPE).options(**transport.options()).parquet(transport.path)
@@ -127,5 +134,5 @@ def publish(messages: DataFrame, transport: Transport, partitions: int | None =
          .option("kafka.bootstrap.servers", transport.bootstrap_servers)
          .options(**transport.options).save())
         return
-    out = messages.repartition(partitions, "topic") if partitions else messages
+    out = messages.repartition(partitions) if partitions else messages
     out.write.mode("append").partitionBy("topic").parquet(transport.path)

@@ -113,7 +113,7 @@ def land_with_quarantine(spark: SparkSession, transport: Transport, root: str, f
     that are fine or only lack a field land as usual. Six independent queries (five feeds and the
     quarantine), each exactly-once through its own checkpoint, so together they hold every message once.
     """
-    from roadlake.operators.audit import QUARANTINED, classify_payloads
+    from roadlake.operators.audit import QUARANTINED, classify_payloads, decoded_column
 
     feeds = list(feeds)
     queries: list[StreamingQuery] = []
@@ -121,7 +121,7 @@ def land_with_quarantine(spark: SparkSession, transport: Transport, root: str, f
         for f in feeds:
             judged = classify_payloads(read_topic(spark, transport, f.topic))
             good = judged.filter(~F.col("status").isin(*QUARANTINED))
-            rows = with_event_time(decode_feed(good, f, filter_topic=False))
+            rows = with_event_time(good.select(*[F.col(decoded_column(f))[c].alias(c) for c in f.columns]))
             queries.append(land_parquet(rows, lake_target(root, f), bounded=bounded))
         judged = classify_payloads(read_topic(spark, transport, [f.topic for f in feeds]))
         bad = judged.filter(F.col("status").isin(*QUARANTINED)).select(
