@@ -89,15 +89,9 @@ def replay_topic(spark: SparkSession, transport: Transport, topic: str, start_of
     """One topic read back as a bounded batch, from `start_offset` (inclusive) to `end_offset` (exclusive) or the
     latest message. Offsets are one number for every partition or a {partition: offset} map."""
     if isinstance(transport, KafkaTransport):
-        def spec(offsets: int | dict[int, int] | None, default: str) -> str:
-            if offsets is None:
-                return default
-            if isinstance(offsets, int):
-                raise ValueError("Kafka replay needs a {partition: offset} map for explicit offsets")
-            return json.dumps({topic: {str(p): o for p, o in offsets.items()}})
         df = (spark.read.format("kafka")
-              .options(**transport.reader_options(topic, spec(start_offset or None, "earliest")))
-              .option("endingOffsets", spec(end_offset, "latest")).load())
+              .options(**transport.reader_options(topic, offsets_spec(topic, start_offset or None, "earliest")))
+              .option("endingOffsets", offsets_spec(topic, end_offset, "latest")).load())
         return df.select(*ENVELOPE.fieldNames())
     df = read_log(spark, transport, topic)
     df = df.filter(_offset_at_least(start_offset))
@@ -106,6 +100,15 @@ def replay_topic(spark: SparkSession, transport: Transport, topic: str, start_of
     return df
 
 
+def offsets_spec(topic: str, offsets: int | dict[int, int] | None, default: str) -> str:
+    """Kafka's per-partition offset JSON for one topic, or `default` (earliest/latest) when none are given."""
+    if offsets is None:
+        return default
+    if isinstance(offsets, int):
+        raise ValueError("Kafka replay needs a {partition: offset} map for explicit offsets")
+    return json.dumps({topic: {str(p): o for p, o in offsets.items()}})
+
+
 def _offset_at_least(offsets: int | dict[int, int]):
     if isinstance(offsets, int):
         return F.col("offset") >= F.lit(offsets)

@@ -3,7 +3,7 @@
 import json
 
 from roadlake.sources.lake import lake_target
-from roadlake.sources.transport import KafkaTransport, ParquetLog, log_in_folder
+from roadlake.sources.transport import KafkaTransport, ParquetLog, log_in_folder, offsets_spec
 
 
 def test_kafka_reader_options_start_from_earliest():
@@ -15,8 +15,8 @@ def test_kafka_reader_options_start_from_earliest():
 
 
 def test_replay_offsets_are_per_partition_json():
-    spec = json.dumps({"weather_data": {"0": 10, "1": 10}})
-    assert json.loads(spec) == {"weather_data": {"0": 10, "1": 10}}
+    assert json.loads(offsets_spec("weather_data", {0: 10, 1: 10}, "earliest")) == {"weather_data": {"0": 10, "1": 10}}
+    assert offsets_spec("weather_data", None, "latest") == "latest"
 
 
 def test_offline_log_and_lake_layout():
