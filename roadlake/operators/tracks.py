@@ -124,57 +124,50 @@ def time_bucket(ts: Column, seconds: int) -> Column:
 
 
 def with_previous(rows: DataFrame, by: str, order: list[str], carry: list[str], gap_seconds: int) -> DataFrame:
-    """Adds `prev_<c>` for each carried column: the previous row of the same `by` in `order`, but only looked
-    up within `gap_seconds` before the row (older predecessors give NULL).
+    """Adds `prev_<c>` for each ordering and carried column: the previous row of the same `by` in `order`,
+    looked up only within `gap_seconds` before the row (an older predecessor gives NULL).
 
-    Rows are cut into buckets `gap_seconds` wide. A predecessor within the gap lies in the row's bucket or the
-    one just before it, so each bucket is ordered on its own and its first row takes the last row of the
-    previous bucket from a per-bucket summary. A busy device is thus spread over many small tasks.
+    Rows are cut into buckets `gap_seconds` wide, so a predecessor within the gap lies in the row's own bucket
+    or the one just before it. Each bucket is ordered on its own (a busy device is spread over many small
+    tasks); each bucket's last row, taken from the same windowed pass without another shuffle, is handed to
+    the next bucket's first row through a small equi-join.
     """
-    ts = order[0]
-    bucketed = rows.withColumn("_bucket", time_bucket(F.col(ts), gap_seconds))
+    cols = [*order, *carry]
+    bucketed = rows.withColumn("_bucket", time_bucket(F.col(order[0]), gap_seconds))
     w = Window.partitionBy(by, "_bucket").orderBy(*order)
-    within = bucketed.select("*", *[F.lag(c).over(w).alias(f"_in_{c}") for c in [*order, *carry]],
-                             F.row_number().over(w).alias("_pos"))
-    last = (bucketed.groupBy(by, "_bucket")
-            .agg(F.max(F.struct(*order, *carry)).alias("_last"))
-            .select(by, (F.col("_bucket") + 1).alias("_bucket"),
-                    *[F.col(f"_last.{c}").alias(f"_carry_{c}") for c in [*order, *carry]]))
-    joined = within.join(last, [by, "_bucket"], "left")
+    within = bucketed.select("*", *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols],
+                             F.row_number().over(w).alias("_pos"), F.lead(F.lit(1)).over(w).isNull().alias("_is_last"))
+    last = (within.filter(F.col("_is_last"))
+            .select(by, (F.col("_bucket") + 1).alias("_bucket"), *[F.col(c).alias(f"_carry_{c}") for c in cols]))
     first = F.col("_pos") == 1
-    out = joined.select(*rows.columns, *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_in_{c}")).alias(f"prev_{c}")
-                                         for c in [*order, *carry]])
-    return out
+    return (within.join(last, [by, "_bucket"], "left")
+            .select(*rows.columns, *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_in_{c}")).alias(f"prev_{c}")
+                                     for c in cols]))
 
 
 def device_trips(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
-    """Split each device's readings into trips wherever it was silent for more than `gap_minutes`."""
-    gap = gap_minutes * 60
-    linked = with_previous(readings.select("device_id", "timestamp", "latitude", "longitude"), "device_id",
-                           ["timestamp"], [], gap)
-    silence = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    starts = linked.withColumn("_start", (F.col("prev_timestamp").isNull() | (silence > gap * 1_000_000)).cast("int"))
-    numbered = running_count(starts, "device_id", "timestamp", "_start", gap)
-    fix = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    return (numbered.groupBy("device_id", F.col("_trip").cast("int").alias("trip_no"))
-            .agg(F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
-                 F.count(F.lit(1)).alias("readings"), F.count_if(fix).alias("with_fix")))
-
+    """Split each device's readings into trips wherever it was silent for more than `gap_minutes`.
 
-def running_count(rows: DataFrame, by: str, ts: str, flag: str, bucket_seconds: int) -> DataFrame:
-    """Adds `_trip`: the running sum of `flag` over each `by` in `ts` order (equal times share a value).
-
-    Two-level prefix sum: totals per time bucket are carried forward over the bucket summary, then summed
-    within each bucket, so no task holds a whole device.
+    Buckets are `gap_minutes` wide, so two readings in one bucket are never more than the gap apart and a
+    trip can only start at a bucket's first reading: a bucket starts a trip unless the bucket just before it
+    has a reading at most the gap earlier. Trips are therefore runs of buckets, found from a per-(device,
+    bucket) summary built with partial aggregation; no task ever holds all of one device's readings.
     """
-    bucketed = rows.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
-    totals = bucketed.groupBy(by, "_bucket").agg(F.sum(flag).alias("_bucket_total"))
-    before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(by, "_bucket", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_carry"))
-    within = Window.partitionBy(by, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (bucketed.join(carry, [by, "_bucket"], "left")
-            .withColumn("_trip", F.col("_carry") + F.sum(flag).over(within))
-            .drop("_bucket", "_carry"))
+    gap = gap_minutes * 60
+    fix = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    buckets = (readings.withColumn("_bucket", time_bucket(F.col("timestamp"), gap))
+               .groupBy("device_id", "_bucket")
+               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+                    F.count(F.lit(1)).alias("_n"), F.count_if(fix).alias("_fix")))
+    order = Window.partitionBy("device_id").orderBy("_bucket")
+    prev_bucket, prev_last = F.lag("_bucket").over(order), F.lag("_last").over(order)
+    joined_on = ((prev_bucket == F.col("_bucket") - 1)
+                 & ((F.unix_micros("_first") - F.unix_micros(prev_last)) <= gap * 1_000_000))
+    starts = buckets.withColumn("_start", (~F.coalesce(joined_on, F.lit(False))).cast("int"))
+    numbered = starts.withColumn("trip_no", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("device_id", F.col("trip_no").cast("int").alias("trip_no"))
+            .agg(F.min("_first").alias("start_time"), F.max("_last").alias("end_time"),
+                 F.sum("_n").alias("readings"), F.sum("_fix").alias("with_fix")))
 
 
 def device_daily_distance(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
