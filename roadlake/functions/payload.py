@@ -36,6 +36,17 @@ def parse_payload(text: Column, schema: T.StructType) -> Column:
     return F.when(is_object_text(text), F.from_json(text, schema))
 
 
+def computed_once(expr: Column) -> Column:
+    """`expr`, marked so that filters on it are not pushed below the projection that computes it.
+
+    Spark pushes a filter through a projection of deterministic expressions by substituting them into the
+    condition, so a filter on a decoded field would parse every payload a second time. Guarding the value
+    with the task's partition id (always >= 0) makes it non-deterministic to the optimizer, so filters read
+    the computed value instead. Filters on envelope columns still reach the scan.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)
+
+
 def payload_fields(text: Column) -> Column:
     """The payload's top-level keys mapped to their JSON values as VARIANT; NULL unless it is one JSON object.
 

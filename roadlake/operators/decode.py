@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
-from roadlake.functions.payload import parse_payload, payload_text
+from roadlake.functions.payload import computed_once, parse_payload, payload_text
 
 _PARSED = "_payload"
 
@@ -21,7 +21,7 @@ def decode_messages(messages: DataFrame, schema: T.StructType, keep: Sequence[st
     its column is NULL while the rest of the row is kept. `keep` carries envelope columns (for example
     `partition` and `offset`) alongside the decoded fields.
     """
-    parsed = parse_payload(payload_text(F.col("value")), schema)
+    parsed = computed_once(parse_payload(payload_text(F.col("value")), schema))
     return (messages.select(*keep, parsed.alias(_PARSED))
             .select(*keep, *[F.col(f"{_PARSED}.{f.name}").alias(f.name) for f in schema.fields]))
 
