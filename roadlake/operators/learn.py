@@ -19,11 +19,12 @@ from roadlake.operators.analytics import aqi_rows, with_position
 def incident_hotspots(emergency: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 100) -> DataFrame:
     """Cluster incident report locations into `k` hotspots with k-means, iterating until assignments settle
     (centres stop moving) or `max_iter` rounds. One row per hotspot: centre, reports, distinct incidents and
-    the mean distance of its reports from the centre in km."""
+    the mean distance of its reports from the centre in km. The located reports are written to the
+    checkpoint folder once, since every k-means round and the final scoring read them."""
     located = (with_position(emergency)
                .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                        & ~F.isnan("latitude") & ~F.isnan("longitude")))
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(located)
+    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(located).checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="hotspot").fit(features)
     centres = model.clusterCenters()
@@ -74,7 +75,8 @@ def aqi_forecast(weather: DataFrame, train_fraction: float = 0.75) -> DataFrame:
             .withColumn("lag1", F.coalesce("aqi_lag1", "aqi")).withColumn("lag2", F.coalesce("aqi_lag2", "lag1"))
             .withColumn("cell_mean", F.avg("aqi").over(so_far))
             .withColumn("cell_hours", F.count(F.lit(1)).over(so_far).cast("double"))
-            .withColumn("readings", F.col("readings").cast("double")))
+            .withColumn("readings", F.col("readings").cast("double"))
+            .checkpoint())
     span = rows.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if span is None or span["lo"] is None:
         return rows.select("cell_lat", "cell_lon", "hour", "aqi", F.col("next_aqi").alias("actual_next_aqi"),

@@ -168,6 +168,10 @@ def device_daily_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def eta_prediction(spark: SparkSession, tables: str) -> DataFrame:
-    """Minutes to arrival for journeys under way, learned from the journeys that arrived."""
-    positions = _positions(spark, tables)
+    """Minutes to arrival for journeys under way, learned from the journeys that arrived.
+
+    The positions feed several passes (arrivals, training, scoring), so they are written once to the
+    session's checkpoint folder instead of being rebuilt from the step reports for each pass.
+    """
+    positions = _positions(spark, tables).checkpoint()
     return L.eta_prediction(positions, TR.journey_arrivals(positions, table(spark, tables, "journeys")))
