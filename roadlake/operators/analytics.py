@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import grid_cell, unpack_location
+from roadlake.functions.geo import grid_cell, haversine_km, unpack_location
 from roadlake.functions.payload import hour_of
 
 READING_KEY = ("device_id", "timestamp")
@@ -214,3 +214,47 @@ def silent_devices(vehicle: DataFrame, devices: DataFrame, log_end, quiet_minute
     return out.filter(silent).select("device_id", "last_seen",
                                      F.when(F.col("last_seen").isNotNull(),
                                             minutes_between(F.col("last_seen"), end)).alias("silent_minutes"))
+
+
+def incident_exposure(emergency: DataFrame, vehicle: DataFrame, radius_km: float = 2.0,
+                      window_minutes: int = 10, cell_degrees: float = 0.1) -> DataFrame:
+    """Per incident with located Active reports: vehicles seen within `radius_km` and `window_minutes` of any
+    of those reports.
+
+    A range join done as an equi-join: both sides get a grid cell (`cell_degrees`) and a time bucket
+    (`window_minutes`); each report is copied to its 3×3 neighbouring cells and 3 neighbouring buckets, joined
+    on (cell, bucket), and the exact distance and time test is applied to the few candidates. The cell must
+    be at least `radius_km` wide, which 0.1° is for 2 km below about 79° of latitude. No pair outside
+    neighbouring cells and buckets is ever formed.
+    """
+    bucket_s = window_minutes * 60
+    reports = (with_position(emergency)
+               .filter((F.col("status") == "Active") & F.col("incident_id").isNotNull() & F.col("timestamp").isNotNull()
+                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+               .select("incident_id", F.col("id").alias("report_id"), F.col("timestamp").alias("report_time"),
+                       F.col("latitude").alias("report_lat"), F.col("longitude").alias("report_lon")))
+    per_degree = int(round(1 / cell_degrees))
+
+    def neighbours(centre: Column) -> Column:
+        return F.explode(F.array(centre - 1, centre, centre + 1))
+
+    spread_out = (reports
+                  .withColumn("cell_lat", neighbours(grid_cell(F.col("report_lat"), per_degree)))
+                  .withColumn("cell_lon", neighbours(grid_cell(F.col("report_lon"), per_degree)))
+                  .withColumn("bucket", neighbours(F.floor(F.unix_seconds("report_time") / bucket_s))))
+    seen = (with_position(vehicle)
+            .filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
+                    & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+            .select(F.col("id").alias("reading_id"), "device_id", "timestamp", "latitude", "longitude",
+                    grid_cell(F.col("latitude"), per_degree).alias("cell_lat"),
+                    grid_cell(F.col("longitude"), per_degree).alias("cell_lon"),
+                    F.floor(F.unix_seconds("timestamp") / bucket_s).alias("bucket")))
+    close = (haversine_km(F.col("report_lat"), F.col("report_lon"), F.col("latitude"), F.col("longitude")) <= radius_km) \
+        & (F.abs(F.unix_micros("timestamp") - F.unix_micros("report_time")) <= window_minutes * 60_000_000)
+    pairs = spread_out.join(seen, ["cell_lat", "cell_lon", "bucket"]).filter(close)
+    per = (pairs.groupBy("incident_id")
+           .agg(F.count_distinct("device_id").alias("nearby_devices"), F.count_distinct("reading_id").alias("nearby_readings")))
+    active = reports.groupBy("incident_id").agg(F.count(F.lit(1)).alias("active_reports"))
+    return (active.join(per, "incident_id", "left")
+            .select("incident_id", "active_reports", F.coalesce("nearby_devices", F.lit(0)).alias("nearby_devices"),
+                    F.coalesce("nearby_readings", F.lit(0)).alias("nearby_readings")))

@@ -85,3 +85,8 @@ def silent_devices(spark: SparkSession, tables: str) -> DataFrame:
 
 def out_of_range_readings(spark: SparkSession, tables: str) -> DataFrame:
     return _out_of_range({f.topic: clean(spark, tables, f) for f in (VEHICLE, GPS, WEATHER)})
+
+
+def incident_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    """Vehicles seen within 2 km and 10 minutes of each incident's Active reports."""
+    return A.incident_exposure(clean(spark, tables, EMERGENCY), clean(spark, tables, VEHICLE))
