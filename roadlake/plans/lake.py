@@ -157,19 +157,30 @@ def _fresh(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} exists as a {kind} table; refusing to replace it")
 
 
+# Batches merged one after another into a state table: broker partitions are dealt into this many runs, so
+# the number of sequential merges stays fixed however many partitions a topic has.
+MERGE_RUNS = 4
+
+
+def _runs(df: DataFrame) -> DataFrame:
+    return df.withColumn("_run", F.pmod(F.col("partition"), F.lit(MERGE_RUNS))).drop("partition")
+
+
 def latest_incident_status(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge deduplicated incident reports, one broker partition at a time, into the incidents table."""
+    """Merge deduplicated incident reports, one batch of broker partitions at a time, into the incidents
+    table keyed by incident_id."""
     reports = first_delivered(decode_feed(messages(spark, tables), EMERGENCY, keep=DELIVERY_ORDER), drop_order=False)
-    changes = U.incident_changes(reports, carry=("partition",))
+    changes = _runs(U.incident_changes(reports, carry=("partition",)))
     name = f"{LAKE_DB}.incidents"
     _fresh(spark, name)
-    return U.merge_runs(spark, name, run_folder(spark, "incidents"), changes, "partition", U.combine_incidents)
+    return U.merge_runs(spark, name, run_folder(spark, "incidents"), changes, "_run", U.combine_incidents)
 
 
 def upsert_device_last_position(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge landed vehicle rows, one broker partition at a time, into device_positions keyed by device_id."""
+    """Merge landed vehicle rows, one batch of broker partitions at a time, into device_positions keyed by
+    device_id."""
     rows = decode_feed(messages(spark, tables), VEHICLE, keep=("partition",))
-    changes = U.position_changes(rows, carry=("partition",))
+    changes = _runs(U.position_changes(rows, carry=("partition",)))
     name = f"{LAKE_DB}.device_positions"
     _fresh(spark, name)
-    return U.merge_runs(spark, name, run_folder(spark, "positions"), changes, "partition", U.combine_positions)
+    return U.merge_runs(spark, name, run_folder(spark, "positions"), changes, "_run", U.combine_positions)
