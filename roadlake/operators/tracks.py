@@ -18,8 +18,12 @@ STEP_KEY = ("journey_id", "seq")
 
 
 def unique_steps(steps: DataFrame) -> DataFrame:
-    """Step reports with repeats removed: rows equal in (journey_id, seq) are copies of one report."""
-    return steps.dropDuplicates(list(STEP_KEY))
+    """Step reports with repeats removed: rows equal in (journey_id, seq) are copies of one report.
+
+    Partitioned by journey alone, which also serves the journey join and every running window, so the
+    rebuild shuffles the step reports once.
+    """
+    return steps.repartition("journey_id").dropDuplicates(list(STEP_KEY))
 
 
 def route_steps(routes: DataFrame) -> DataFrame:
