@@ -107,7 +107,7 @@ def external_views(spark: SparkSession, tables: str) -> DataFrame:
     """Expose the catalog tables as views in a second database; returns the views' columns."""
     root = _ingest(spark, tables, "views")
     C.register_tables(spark, root, LAKE_DB)
-    views = C.external_schema(spark, LAKE_DB, VIEWS_DB, [f.topic for f in FEEDS])
+    views = C.external_schema(spark, LAKE_DB, VIEWS_DB, [f.topic for f in FEEDS], f"{root}/catalog/{VIEWS_DB}.db")
     return C.describe_columns(spark, views, label="view_name")
 
 
