@@ -39,7 +39,7 @@ def schema(columns: str) -> T.StructType:
     return T.StructType(fields)
 
 
-# Landed schemas of the five feeds. Column names, order and types are the contract of the landed tables;
+# Landed schemas of the five feeds. Column names, order and types of the landed tables are fixed by these;
 # every field is nullable.
 VEHICLE = Feed(
     "vehicle",

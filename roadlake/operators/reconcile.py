@@ -2,7 +2,7 @@
 
 Both sides are reduced to (topic, id, fingerprint): the record's fields normalised the same way (location
 as the number pair, times to the microsecond, NULL equal to NULL, NaN equal to NaN) and written as JSON text.
-One full outer join on (topic, id) then classifies every sent id and every landed row.
+One grouping of both sides by (topic, id) then classifies every sent id and every landed row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import EMERGENCY, FEEDS, TOPICS, Feed
 from roadlake.functions.geo import unpack_location
-from roadlake.functions.payload import is_object_text, payload_text
+from roadlake.functions.payload import computed_once, is_object_text, payload_text
 from roadlake.operators.encode import feed_fields
 
 STATUSES = ("matched", "duplicated", "changed", "missing", "unexpected")
@@ -71,7 +71,7 @@ def landed_fingerprints(log: DataFrame) -> DataFrame:
             return decoded[name]
         return F.struct(decoded["id"].alias("id"), _fingerprint(f, value_of).alias("fp"))
 
-    out = rows.select("topic", _feed_case(per_feed).alias("_r"))
+    out = rows.select("topic", computed_once(_feed_case(per_feed)).alias("_r"))
     return out.select("topic", F.col("_r.id").alias("id"), F.col("_r.fp").alias("fp"))
 
 
@@ -91,21 +91,26 @@ def sent_fingerprints(readings: DataFrame, reading_id: str = "reading_id") -> Da
 
 
 def reconcile_records(sent: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per (topic, id) seen on either side: sent_copies, landed_copies, equal_copies and status.
+    """One row per (topic, id) seen on either side: sent_copies, landed_copies and status.
 
-    Landed rows with a NULL id never pair with a sent record; they form one unexpected row per topic.
+    Both sides are stacked and grouped once by (topic, id), with partial aggregation before the shuffle: a
+    sent id's copies all equal its record exactly when the smallest and largest landed fingerprint both equal
+    the sent one. Landed rows with a NULL id form one unexpected group per topic; only counts and min/max are
+    kept for it, combined per partition before the shuffle, so its size never matters.
     """
-    s = sent.select("topic", "id", F.col("fp").alias("sent_fp"), F.lit(1).alias("_sent"))
-    lnd = landed.select(F.col("topic").alias("l_topic"), F.col("id").alias("l_id"), F.col("fp").alias("landed_fp"))
-    joined = s.join(lnd, (s["topic"] == lnd["l_topic"]) & (s["id"] == lnd["l_id"]), "full_outer")
-    per = (joined.groupBy(F.coalesce("topic", "l_topic").alias("topic"), F.coalesce("id", "l_id").alias("id"))
-           .agg(F.max(F.coalesce("_sent", F.lit(0))).cast("long").alias("sent_copies"),
-                F.count("l_topic").alias("landed_copies"),
-                F.count_if(F.col("landed_fp") == F.col("sent_fp")).alias("equal_copies")))
-    sent_c, landed_c, equal_c = F.col("sent_copies"), F.col("landed_copies"), F.col("equal_copies")
+    side = F.col("_sent")
+    stacked = (sent.select("topic", "id", "fp", F.lit(1).alias("_sent"))
+               .unionByName(landed.select("topic", "id", "fp", F.lit(0).alias("_sent"))))
+    landed_fp = F.when(side == 0, F.col("fp"))
+    per = (stacked.groupBy("topic", "id")
+           .agg(F.max("_sent").cast("long").alias("sent_copies"), F.count_if(side == 0).alias("landed_copies"),
+                F.max(F.when(side == 1, F.col("fp"))).alias("_sent_fp"),
+                F.min(landed_fp).alias("_low"), F.max(landed_fp).alias("_high")))
+    sent_c, landed_c = F.col("sent_copies"), F.col("landed_copies")
+    same = (F.col("_low") == F.col("_sent_fp")) & (F.col("_high") == F.col("_sent_fp"))
     status = (F.when(sent_c == 0, "unexpected").when(landed_c == 0, "missing")
-              .when(equal_c < landed_c, "changed").when(landed_c == 1, "matched").otherwise("duplicated"))
-    return per.withColumn("status", status)
+              .when(~F.coalesce(same, F.lit(False)), "changed").when(landed_c == 1, "matched").otherwise("duplicated"))
+    return per.select("topic", "id", "sent_copies", "landed_copies", status.alias("status"))
 
 
 def reconcile_landing(records: DataFrame, spark_topics: DataFrame) -> DataFrame:
