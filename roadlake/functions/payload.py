@@ -47,14 +47,6 @@ def computed_once(expr: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, expr)
 
 
-def payload_fields(text: Column) -> Column:
-    """The payload's top-level keys mapped to their JSON values as VARIANT; NULL unless it is one JSON object.
-
-    VARIANT keeps each value's JSON type, which tells a JSON string from a number or an array.
-    """
-    return F.when(is_object_text(text), F.from_json(text, "map<string,variant>"))
-
-
 def json_type(value: Column) -> Column:
     """JSON type name of a VARIANT value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, OBJECT<...>, ARRAY<...>,
     VOID for JSON null, or NULL when the key is absent."""
