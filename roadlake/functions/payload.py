@@ -28,12 +28,14 @@ def is_object_text(text: Column) -> Column:
     return F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{") & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
 
 
-def parse_payload(text: Column, schema: T.StructType) -> Column:
+def parse_payload(text: Column, schema: T.StructType, source_zone: str | None = None) -> Column:
     """Permissive parse against a feed schema: a value that does not fit its column is NULL, the rest is kept.
 
     Keys match exactly, unknown keys are ignored, and a payload that is not one JSON object yields NULL.
+    Event times without a zone are read in `source_zone` (the session zone, UTC for these jobs, when None).
     """
-    return F.when(is_object_text(text), F.from_json(text, schema))
+    options = {"timeZone": source_zone} if source_zone else {}
+    return F.when(is_object_text(text), F.from_json(text, schema, options))
 
 
 def computed_once(expr: Column) -> Column:

@@ -14,23 +14,26 @@ from roadlake.functions.payload import computed_once, parse_payload, payload_tex
 _PARSED = "_payload"
 
 
-def decode_messages(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+def decode_messages(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = (),
+                    source_zone: str | None = None) -> DataFrame:
     """One typed row per message: the `value` bytes parsed against `schema` and flattened.
 
     A NULL, empty, non-object or unparsable value gives a row of NULLs; a field whose JSON value does not fit
     its column is NULL while the rest of the row is kept. `keep` carries envelope columns (for example
-    `partition` and `offset`) alongside the decoded fields.
+    `partition` and `offset`) alongside the decoded fields. `source_zone` names the zone of event times sent
+    without one, for devices whose clocks run on local time.
     """
-    parsed = computed_once(parse_payload(payload_text(F.col("value")), schema))
+    parsed = computed_once(parse_payload(payload_text(F.col("value")), schema, source_zone))
     return (messages.select(*keep, parsed.alias(_PARSED))
             .select(*keep, *[F.col(f"{_PARSED}.{f.name}").alias(f.name) for f in schema.fields]))
 
 
-def decode_feed(messages: DataFrame, feed: Feed, keep: Sequence[str] = (), filter_topic: bool = True) -> DataFrame:
+def decode_feed(messages: DataFrame, feed: Feed, keep: Sequence[str] = (), filter_topic: bool = True,
+                source_zone: str | None = None) -> DataFrame:
     """The feed's rows from a message DataFrame that may hold other topics too."""
     if filter_topic:
         messages = messages.filter(F.col("topic") == feed.topic)
-    return decode_messages(messages, feed.schema, keep)
+    return decode_messages(messages, feed.schema, keep, source_zone)
 
 
 def vehicle_feed(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -73,3 +73,11 @@ def test_unpack_location(spark):
     got = [tuple(r) for r in df.select(lat, lon).collect()]
     assert got == [(13.5, 100.25), (1.0, 2.0), (None, 2.0), (None, None), (None, None), (12.373767, None),
                    (None, None)]
+
+
+def test_source_zone_applies_to_times_without_zone(spark):
+    # Made-up payloads from a device whose clock runs on local time (UTC+7).
+    values = [b'{"id": "t1", "timestamp": "2026-03-02T08:00:00"}', b'{"id": "t2", "timestamp": "2026-03-02T08:00:00Z"}']
+    rows = {r["id"]: r["timestamp"] for r in
+            decode_feed(_messages(spark, values), VEHICLE, source_zone="Asia/Bangkok").collect()}
+    assert rows == {"t1": datetime(2026, 3, 2, 1, 0), "t2": datetime(2026, 3, 2, 8, 0)}
