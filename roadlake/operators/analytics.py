@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from roadlake.feeds import BY_TOPIC, EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER
 from roadlake.functions.geo import grid_cell, haversine_km, unpack_location
-from roadlake.functions.payload import hour_of
+from roadlake.functions.payload import computed_once, hour_of, parse_payload, payload_text
+from roadlake.operators.decode import feed_topics
+from roadlake.operators.dedup import first_delivered
 
 READING_KEY = ("device_id", "timestamp")
 
@@ -34,32 +39,52 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def one_per_reading(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """For each (device_id, timestamp), the row with the smallest id; `columns` are carried along."""
-    pick = F.min(F.struct(F.col("id"), *[F.col(c) for c in columns])).alias("_pick")
-    return (keyed(rows).groupBy(*READING_KEY).agg(pick)
-            .select(*READING_KEY, *[F.col(f"_pick.{c}").alias(c) for c in columns]))
+# Fields each feed contributes to the wide reading row, as (source field, output column).
+READING_FIELDS = {
+    VEHICLE.topic: [("location", "location"), ("speed", "speed")],
+    GPS.topic: [("speed", "gps_speed"), ("vehicle_type", "vehicle_type")],
+    TRAFFIC.topic: [("camera_id", "camera_id")],
+    WEATHER.topic: [("temperature", "temperature"), ("weather_condition", "weather_condition"),
+                    ("air_quality_index", "air_quality_index")],
+    EMERGENCY.topic: [("incident_id", "incident_id"), ("type", "incident_type"), ("status", "incident_status")],
+}
 
 
-def join_feeds_by_reading(vehicle: DataFrame, gps: DataFrame, traffic: DataFrame, weather: DataFrame,
-                          emergency: DataFrame) -> DataFrame:
-    """One wide row per distinct vehicle reading key, other feeds attached by the same key (NULL when absent).
+def join_feeds_by_reading(log: DataFrame) -> DataFrame:
+    """One wide row per distinct vehicle reading key (device_id, timestamp), with each other feed's row of
+    that key attached (its smallest id after deduplication), NULL when absent.
 
-    Each side is reduced to one row per key first, so the four joins are one-to-one and share the key's
-    hash partitioning.
+    One scan of the log: every message is decoded against its own feed's schema, copies are removed per
+    (topic, id), and a single grouping by the reading key picks each feed's smallest-id row with conditional
+    minimums, a pivot instead of four joins. The log is read once however its topics are stored.
     """
-    v = one_per_reading(vehicle, ["location", "speed"])
-    g = one_per_reading(gps.withColumnRenamed("speed", "gps_speed"), ["gps_speed", "vehicle_type"])
-    t = one_per_reading(traffic, ["camera_id"])
-    w = one_per_reading(weather, ["temperature", "weather_condition", "air_quality_index"])
-    e = one_per_reading(emergency.withColumnRenamed("type", "incident_type").withColumnRenamed("status", "incident_status"),
-                        ["incident_id", "incident_type", "incident_status"])
-    out = v
-    for side in (g, t, w, e):
-        out = out.join(side, list(READING_KEY), "left")
-    return out.select("device_id", "timestamp", "location", "speed", "gps_speed", "vehicle_type", "camera_id",
-                      "temperature", "weather_condition", "air_quality_index", "incident_id", "incident_type",
-                      "incident_status")
+    text = F.col("_text")
+    rows = feed_topics(log).select("topic", "partition", "offset", payload_text(F.col("value")).alias("_text"))
+    decoded = {}
+    for f in FEEDS:
+        wanted = T.StructType([x for x in f.schema.fields
+                               if x.name in {"id", "device_id", "timestamp", *(src for src, _ in READING_FIELDS[f.topic])}])
+        decoded[f.topic] = F.when(F.col("topic") == f.topic, parse_payload(text, wanted))
+    rows = rows.withColumn("_d", computed_once(F.coalesce(*[
+        F.when(F.col("topic") == topic, F.struct(
+            d["id"].alias("id"), d["device_id"].alias("device_id"), d["timestamp"].alias("timestamp"),
+            *[(d[src] if t == topic else F.lit(None).cast(_field_type(t, src))).alias(f"{t}.{src}")
+              for t, fields in READING_FIELDS.items() for src, _ in fields]))
+        for topic, d in decoded.items()])))
+    flat = rows.select("topic", "partition", "offset", F.col("_d.*"))
+    unique = first_delivered(flat, key="id", partition_by=("topic",))
+    picks = []
+    for topic, fields in READING_FIELDS.items():
+        pick = F.min(F.when(F.col("topic") == topic,
+                            F.struct(F.col("id"), *[F.col(f"`{topic}.{src}`").alias(out) for src, out in fields])))
+        picks.append(pick.alias(f"_{topic}"))
+    per_key = keyed(unique).groupBy(*READING_KEY).agg(*picks).filter(F.col(f"_{VEHICLE.topic}").isNotNull())
+    return per_key.select(*READING_KEY, *[F.col(f"_{topic}.{out}").alias(out)
+                                          for topic, fields in READING_FIELDS.items() for _, out in fields])
+
+
+def _field_type(topic: str, name: str):
+    return next(x.dataType for x in BY_TOPIC[topic].schema.fields if x.name == name)
 
 
 def pair_by_reading(left: DataFrame, right: DataFrame) -> DataFrame:

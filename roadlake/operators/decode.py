@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
+from roadlake.feeds import EMERGENCY, GPS, TOPICS, TRAFFIC, VEHICLE, WEATHER, Feed
 from roadlake.functions.payload import computed_once, parse_payload, payload_text
 
 _PARSED = "_payload"
@@ -28,6 +28,11 @@ def decode_messages(messages: DataFrame, schema: T.StructType, keep: Sequence[st
             .select(*keep, *[F.col(f"{_PARSED}.{f.name}").alias(f.name) for f in schema.fields]))
 
 
+def feed_topics(log: DataFrame) -> DataFrame:
+    """Messages of the five feed topics only; other topics in the log are left out."""
+    return log.filter(F.col("topic").isin(list(TOPICS)))
+
+
 def decode_feed(messages: DataFrame, feed: Feed, keep: Sequence[str] = (), filter_topic: bool = True,
                 source_zone: str | None = None) -> DataFrame:
     """The feed's rows from a message DataFrame that may hold other topics too."""

@@ -14,14 +14,15 @@ DELIVERY_ORDER = ("partition", "offset")
 
 
 def first_delivered(rows: DataFrame, key: str = "id", order: Sequence[str] = DELIVERY_ORDER,
-                    drop_order: bool = True) -> DataFrame:
-    """One row per non-NULL `key`: the copy that comes first in `order`. Rows with a NULL key are dropped.
+                    drop_order: bool = True, partition_by: Sequence[str] = ()) -> DataFrame:
+    """One row per non-NULL `key` (within each `partition_by` group, such as the topic): the copy that comes
+    first in `order`. Rows with a NULL key are dropped.
 
     One shuffle on the key. Record ids are nearly unique, so no key is hot; Spark turns the rank filter into a
     per-partition group limit before the shuffle.
     """
     ranked = (rows.filter(F.col(key).isNotNull())
-              .withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(*order))))
+              .withColumn("_copy", F.row_number().over(Window.partitionBy(*partition_by, key).orderBy(*order))))
     out = ranked.filter(F.col("_copy") == 1).drop("_copy")
     return out.drop(*order) if drop_order else out
 

@@ -13,8 +13,9 @@ from roadlake.plans.common import clean, landed, messages, table
 
 
 def join_feeds_by_reading(spark: SparkSession, tables: str) -> DataFrame:
-    """All five feeds joined back into one wide row per vehicle reading on (device_id, timestamp)."""
-    return A.join_feeds_by_reading(*(clean(spark, tables, f) for f in (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)))
+    """All five feeds joined back into one wide row per vehicle reading on (device_id, timestamp), from one
+    scan of the log."""
+    return A.join_feeds_by_reading(messages(spark, tables))
 
 
 def hourly_air_quality_by_cell(spark: SparkSession, tables: str) -> DataFrame:
