@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import Feed
 from roadlake.operators.decode import decode_feed
-from roadlake.operators.dedup import clean_feed
+from roadlake.operators.dedup import clean_feed, clean_feeds
 from roadlake.session import configure
 from roadlake.sources.tables import broker_log, read_table
 from roadlake.sources.transport import read_log
@@ -38,6 +38,11 @@ def landed(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
     return decode_feed(messages(spark, tables), feed)
 
 
+def clean_many(spark: SparkSession, tables: str, feeds: list[Feed]) -> dict[str, DataFrame]:
+    """Several deduplicated feeds from one read of the log (see `clean_feeds`)."""
+    return clean_feeds(messages(spark, tables), feeds)
+
+
 def clean(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
     """The feed with redelivered copies removed: one row per non-NULL id, first delivered copy."""
     return clean_feed(messages(spark, tables), feed)

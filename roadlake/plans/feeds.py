@@ -9,7 +9,7 @@ from roadlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
 from roadlake.operators import analytics as A
 from roadlake.operators.audit import out_of_range_readings as _out_of_range
 from roadlake.functions.geo import unpack_location as location_pair
-from roadlake.plans.common import clean, landed, messages, table
+from roadlake.plans.common import clean, clean_many, landed, messages, table
 
 
 def join_feeds_by_reading(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,11 +31,13 @@ def pollution_exposure(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def speed_by_weather(spark: SparkSession, tables: str) -> DataFrame:
-    return A.speed_by_weather(clean(spark, tables, VEHICLE), clean(spark, tables, WEATHER))
+    feeds = clean_many(spark, tables, [VEHICLE, WEATHER])
+    return A.speed_by_weather(feeds[VEHICLE.topic], feeds[WEATHER.topic])
 
 
 def speed_sensor_disagreement(spark: SparkSession, tables: str) -> DataFrame:
-    return A.speed_sensor_disagreement(clean(spark, tables, VEHICLE), clean(spark, tables, GPS))
+    feeds = clean_many(spark, tables, [VEHICLE, GPS])
+    return A.speed_sensor_disagreement(feeds[VEHICLE.topic], feeds[GPS.topic])
 
 
 def incident_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +87,7 @@ def silent_devices(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def out_of_range_readings(spark: SparkSession, tables: str) -> DataFrame:
-    return _out_of_range({f.topic: clean(spark, tables, f) for f in (VEHICLE, GPS, WEATHER)})
+    return _out_of_range(clean_many(spark, tables, [VEHICLE, GPS, WEATHER]))
 
 
 def incident_exposure(spark: SparkSession, tables: str) -> DataFrame:
