@@ -57,3 +57,17 @@ def test_a_failing_stream_stops_the_others_and_raises(spark, scratch):
     with pytest.raises(StreamingQueryException):
         await_all([healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_reading_join_reads_the_log_once_and_shuffles_twice(spark, odd):
+    from roadlake.operators.analytics import join_feeds_by_reading
+    plan = _plan(join_feeds_by_reading(messages(spark, odd)))
+    assert plan.count("Scan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_trips_read_the_readings_once(spark, odd):
+    from roadlake.operators.tracks import device_trips
+    plan = _plan(device_trips(table(spark, odd, "sensor_readings")))
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
