@@ -1,0 +1,2 @@
+"""DataFrame operators: decoding, deduplication, encoding, analytics, audits, reconciliation, tracks, catalog work,
+upsert tables, compaction and learning."""
