@@ -17,7 +17,7 @@ from roadlake.session import configure, run_folder
 from roadlake.sources.lake import bind_checkpoint
 from roadlake.sources.tables import broker_log
 from roadlake.sources.transport import ParquetLog, Transport, read_topic
-from roadlake.streaming.aggregations import dedup_within_watermark, join_vehicle_weather
+from roadlake.streaming.aggregations import dedup_within_watermark, hourly_speed, join_vehicle_weather, sliding_speed
 from roadlake.streaming.tracks import TRACK_SCHEMA, track_positions
 
 STEP_SCHEMA = schema("journey_id BIGINT, seq INT, gap_s INT, dlat_u INT, dlon_u INT")
@@ -77,3 +77,17 @@ def track_stream(spark: SparkSession, tables: str, steps: ParquetLog | None = No
     routes = bounded_broadcast(planned_routes(table(spark, tables, "routes")))
     positions = track_positions(step_stream(spark, source), table(spark, tables, "journeys"), routes)
     return _run(positions, run_folder(spark, "track-stream"), "tracks", TRACK_SCHEMA)
+
+
+def hourly_speed_job(spark: SparkSession, transport: Transport, root: str, bounded: bool = False) -> tuple[StreamingQuery, str]:
+    """Start the per-device hourly speed stream on `transport`, appending each final window to
+    `<root>/data/hourly_speed`; returns the query and the data folder."""
+    configure(spark)
+    return run_to_parquet(hourly_speed(decoded_stream(spark, transport, VEHICLE)), root, "hourly_speed", bounded=bounded)
+
+
+def speed_windows_job(spark: SparkSession, transport: Transport, root: str, bounded: bool = False) -> tuple[StreamingQuery, str]:
+    """Start the ten-minute-every-five sliding speed windows stream on `transport`, appending each final
+    window to `<root>/data/speed_windows`; returns the query and the data folder."""
+    configure(spark)
+    return run_to_parquet(sliding_speed(decoded_stream(spark, transport, VEHICLE)), root, "speed_windows", bounded=bounded)
