@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.common import stored, table
-from roadlake.plans.common import bounded_broadcast
 
 # Each mask hashes the words marked 1 in a window and ignores the others.
 MASKS = ("10011111", "11101011", "11110101")
@@ -14,7 +15,7 @@ SPAN = len(MASKS[0])
 # Documents are sampled at every second word, passages at every word.
 STRIDE = 2
 MIN_OVERLAP = 0.8
-MAX_BROADCAST_SEEDS = 1_000_000
+BLOCK_SEEDS = 1_000_000
 
 
 def tokens(text: Column) -> Column:
@@ -23,59 +24,53 @@ def tokens(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, words: str, stride: int = 1) -> DataFrame:
-    """One row per window and mask: the columns beside `words`, the window's first word number and its hash `seed`."""
-    names = [c for c in texts.columns if c != words]
+    """One row per window and mask: all columns of `texts`, the window's first word number `at` and its hash `seed`."""
     windows = F.greatest(F.size(words) - SPAN + 1, F.lit(0))
     zipped = F.arrays_zip(*(F.slice(words, i + 1, windows).alias(f"w{i}") for i in range(SPAN)))
-    rows = texts.select(*names, F.posexplode(zipped).alias("at", "window")).where(F.col("at") % stride == 0)
+    rows = texts.select("*", F.posexplode(zipped).alias("at", "window")).where(F.col("at") % stride == 0)
     hashes = (F.xxhash64(F.lit(m), *(F.col(f"window.w{i}") for i in range(SPAN) if mask[i] == "1"))
               for m, mask in enumerate(MASKS))
-    return rows.select(*names, "at", F.explode(F.array(*hashes)).alias("seed"))
-
-
-def passages_of(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Distinct passages as word arrays, each with the smallest id of the items that hold it."""
-    return stored(benchmark.select(F.col(item_id).alias("item_id"), tokens(F.col(text)).alias("passage"))
-                  .where(F.size("passage") >= SPAN).groupBy("passage").agg(F.min("item_id").alias("item_id")), "passages")
+    return rows.select(*texts.columns, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def leaked_texts(texts: DataFrame, benchmark: DataFrame, text: str = "text", min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def find_passages(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                  min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Find the texts that hold a passage of `benchmark` (item_id, text), words replaced or not.
 
     A text holds a passage if, laid over it at some word, at least `min_overlap` of the passage's words are equal in
-    place. Returns `text_key` (the text's xxhash64), `item_id` and `overlap`, one row per distinct text and passage.
-    Case, punctuation and white space do not count. Passages under SPAN words are too short to tell and are left out;
-    NULL and empty texts hold none; equal passages count once, under their smallest item_id.
+    place. Returns `key`, `item_id` and `overlap`, one row per key and passage. Case, punctuation and white space do
+    not count. Passages under SPAN words are too short to tell and are left out; NULL and empty texts hold none; equal
+    passages count once, under their smallest item_id. Other columns of `texts` are not used.
 
-    Seeds of texts and passages are joined on their hash. Passage seeds are broadcast only if they number at most
-    MAX_BROADCAST_SEEDS; more are joined by a shuffle. A hit fixes where the passage would start; each such place is
-    then compared word by word over the whole passage.
+    Seeds of texts and passages are joined on their hash; a hit fixes where the passage would start, and the passage
+    is compared there word by word. Texts are read where they lie: the passages come to them, broadcast in blocks of
+    about BLOCK_SEEDS seeds, with one pass over the texts for each block.
     """
-    passages = passages_of(benchmark)
-    seeds = _seeds(passages, "passage").select("seed", "item_id", F.col("at").alias("offset"))
-    known = bounded_broadcast(stored(seeds, "seeds"), MAX_BROADCAST_SEEDS)
-    keyed = texts.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key")).where("text IS NOT NULL")
-    found = _seeds(keyed.select("text_key", tokens(F.col("text")).alias("words")), "words", STRIDE)
-    hits = stored(found.select("text_key", "at", "seed").join(known, "seed")
-                  .select("text_key", "item_id", (F.col("at") - F.col("offset")).alias("start")).distinct(), "hits")
-    places = stored(hits.join(passages, "item_id"), "places")
-    start, length = F.col("start"), F.size("passage")
+    passages = stored(benchmark.select(F.col("item_id"), tokens(F.col("text")).alias("passage")).where(F.size("passage") >= SPAN)
+                      .groupBy("passage", F.xxhash64("passage").alias("passage_key")).agg(F.min("item_id").alias("item_id")), "passages")
+    seeds = passages.agg(F.sum(F.size("passage") - SPAN + 1)).first()[0] or 0
+    blocks = 1 + seeds * len(MASKS) // BLOCK_SEEDS
+    windows = _seeds(texts.select(F.col(key).alias("key"), tokens(F.col(text)).alias("words")), "words", STRIDE)
+    start, length = F.col("at") - F.col("offset"), F.size("passage")
     inside = F.slice("words", F.greatest(start, F.lit(0)) + 1, length)
     beside = F.slice("passage", F.greatest(-start, F.lit(0)) + 1, length)
     equal = F.size(F.filter(F.zip_with(inside, beside, lambda a, b: a == b), lambda same: same))
-    return (keyed.join(places, "text_key").withColumn("words", tokens(F.col("text")))
-            .select("text_key", "item_id", (equal / length).alias("overlap")).where(F.col("overlap") >= min_overlap)
-            .groupBy("text_key", "item_id").agg(F.max("overlap").alias("overlap")))
+    found = []
+    for block in range(blocks):
+        some = passages.where(F.pmod("passage_key", F.lit(blocks)) == block)
+        known = _seeds(some, "passage").select("seed", "passage_key", F.col("at").alias("offset"))
+        found.append(windows.join(F.broadcast(known), "seed").join(F.broadcast(some), "passage_key")
+                     .select("key", "item_id", (equal / length).alias("overlap")).where(F.col("overlap") >= min_overlap))
+    return (reduce(DataFrame.union, found).groupBy(F.col("key").alias(key), "item_id").agg(F.max("overlap").alias("overlap")))
 
 
 def leaked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark passage: one row per document and passage, with the share of equal words."""
-    docs = table(spark, tables, "documents")
-    leaks = stored(leaked_texts(docs, table(spark, tables, "benchmark")), "leaks")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(leaks, "text_key").select("doc_id", "item_id", "overlap")
+    return find_passages(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """`docs` without the documents that hold a benchmark passage (see `leaked_texts`); NULL texts stay."""
-    leaks = stored(leaked_texts(docs, benchmark, text, min_overlap).select("text_key").distinct(), "leaks")
+    """`docs` without the documents that hold a benchmark passage (see `find_passages`); NULL texts stay."""
+    keyed = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    leaks = stored(find_passages(keyed, benchmark, "text_key", min_overlap=min_overlap).select("text_key").distinct(), "leaks")
     return docs.join(leaks, F.xxhash64(docs[text]) == leaks.text_key, "left_anti")
