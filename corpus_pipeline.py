@@ -20,7 +20,7 @@ from roadlake.llm.simhash import keep_one_of_each
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the labelled ones among `docs`."""
     names = docs.columns
-    model = quality.fit_quality(quality.training_rows(docs, table(spark, tables, "labels")))
+    model = quality.fit_on_labels(docs, table(spark, tables, "labels"))
     return model.score(docs, name="_quality").where(F.col("_quality") >= quality.THRESHOLD).select(*(f"`{c}`" for c in names))
 
 

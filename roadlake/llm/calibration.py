@@ -16,6 +16,14 @@ def held_out(doc_id: Column, folds: int, left_out: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == left_out, F.lit(False))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, folds: int, left_out: int, most: int) -> DataFrame:
+    """At most `most` documents with their label from `column` as `label`, without those held out. Which ones is
+    decided by the hash of their id. The bound makes the labels small enough to broadcast, so texts stay in place."""
+    known = (labels.where(~held_out(F.col("doc_id"), folds, left_out) & F.col(column).isNotNull())
+             .select("doc_id", F.col(column).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+
+
 def isotonic(scored: DataFrame, raw: str, label: str) -> tuple[np.ndarray, np.ndarray]:
     """Fit a rising step-free curve from raw scores to the share of label 1, as boundaries and their values. Scores
     are first averaged in BINS equal bins, so the fit sees a bounded number of rows however many are scored."""

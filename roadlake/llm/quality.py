@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.calibration import held_out, isotonic
+from roadlake.llm.calibration import held_out, isotonic, labelled_texts
 from roadlake.llm.common import stored, table
 
 FEATURES = 192
@@ -21,6 +21,8 @@ KERNEL_WIDTH = 3.0
 RIDGE = 1e-3
 THRESHOLD = 0.5
 FOLDS, LEFT_OUT = 3, 1
+# The model is fitted on this many labelled documents at most, chosen by the hash of their id.
+MAX_TRAINING_ROWS = 50_000
 # One training row in this many is kept from the regression, for calibration.
 CALIBRATION_FOLD = 5
 SYMBOL = re.compile(r"[^\w\s.,;:!?'\"()-]")
@@ -133,15 +135,14 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", k
     return QualityModel(model.center, model.scale, model.weights, boundaries, values)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with their quality label, without those held out."""
-    known = labels.where(~held_out(F.col("doc_id"), FOLDS, LEFT_OUT)).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from the labelled ones among `docs`, without those held out."""
+    return fit_quality(labelled_texts(docs, labels, "quality", FOLDS, LEFT_OUT, MAX_TRAINING_ROWS))
 
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality score, learned from the labels that are not held out."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
-    model = fit_quality(training_rows(docs, table(spark, tables, "labels")))
+    model = fit_on_labels(docs, table(spark, tables, "labels"))
     return model.score(docs).select("doc_id", held_out(F.col("doc_id"), FOLDS, LEFT_OUT).alias("held_out"), "score",
                                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -102,5 +102,6 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     first = (rows.select("row", ident, "fingerprint").join(groups, "fingerprint").groupBy("component_id")
              .agg(F.min(F.struct(F.col(ident).isNull().alias("unnamed"), F.col(ident), "row")).alias("first"))
              .select("first.row"))
-    return rows.join(stored(first, "kept"), "row", "left_semi").select(
+    # The list of kept rows grows with the input, so it is merged with the texts and never broadcast.
+    return rows.join(stored(first, "kept").hint("merge"), "row", "left_semi").select(
         *(F.col(f"c{i}").alias(c) for i, c in enumerate(names)))

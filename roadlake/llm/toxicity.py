@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.calibration import held_out, isotonic
+from roadlake.llm.calibration import held_out, isotonic, labelled_texts
 from roadlake.llm.common import stored, table
 
 THRESHOLD = 0.3
@@ -166,17 +166,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
     return model
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """At most MAX_TRAINING_ROWS documents with their toxicity label, without those held out. The bound makes the
-    labels small enough to broadcast, so texts are not shuffled to find them."""
-    known = (labels.where(~held_out(F.col("doc_id"), FOLDS, LEFT_OUT) & F.col("toxic").isNotNull())
-             .select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS))
-    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-
-
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity score, learned from the labels that are not held out."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
-    model = fit_toxicity(training_rows(docs, table(spark, tables, "labels")))
+    labels = table(spark, tables, "labels")
+    model = fit_toxicity(labelled_texts(docs, labels, "toxic", FOLDS, LEFT_OUT, MAX_TRAINING_ROWS))
     return model.score(docs).select("doc_id", held_out(F.col("doc_id"), FOLDS, LEFT_OUT).alias("held_out"), "score",
                                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
