@@ -70,11 +70,10 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS) ->
         runs.setdefault(slot, []).append(run)
     plan = spark.createDataFrame(list(runs.items()), "ring int, runs array<struct<first:long,end:long,shard:int,place:long>>")
     before = F.sum("n").over(Window.partitionBy("ring").orderBy("part")) - F.col("n")
-    parts = stored(parts.withColumn("before", before - F.col("first")).join(F.broadcast(plan), "ring")
-                   .select("part", "ring", "before", "runs"), "parts")
+    parts = stored(parts.select("part", "ring", (before - F.col("first")).alias("before")), "parts")
     at = F.col("seq") + F.col("before")
     run = F.get(F.filter("runs", lambda r: (r["first"] <= at) & (at < r["end"])), F.lit(0))
-    return (rows.join(parts, ["part", "ring"]).withColumn("run", run).withColumn("at", at)
+    return (rows.join(parts, ["part", "ring"]).join(F.broadcast(plan), "ring").withColumn("run", run).withColumn("at", at)
             .select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(names)), F.col("run.shard").alias("shard"),
                     (F.col("run.place") + F.col("at") - F.col("run.first")).alias("slot")))
 
