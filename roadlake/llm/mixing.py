@@ -15,7 +15,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TRENDS = (0.0, -0.8, 0.8)
 BUDGET = 1.5
 MAX_REPEATS = 2
-ROWS_PER_CELL = 2000
+ROWS_PER_CELL = 500
 
 
 def _turns(values: tuple[float, ...], turn: Column) -> Column:
