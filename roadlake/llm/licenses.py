@@ -17,11 +17,14 @@ SPELLINGS = {
     "https://": "http://",
 }
 
+# A line that names the holder: "Copyright (c) 2020 ...". Wrapped prose may start a line with "copyright" too.
+COPYRIGHT_LINE = r"(?m)^[ \t#*/;-]*(?:copyright\s*(?:\(c\)|©|\d{4}|[\[<{(]year)|\(c\)\s|©).*$"
+
 
 def canonical(text: Column) -> Column:
     """A licence's wording without what may differ between copies: case, punctuation, white space, copyright lines
     and equivalent spellings."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[ \t#*/;-]*(?:copyright\b|\(c\)|©).*$", "")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     wanted = "|".join(sorted(map(_escaped, SPELLINGS), key=len, reverse=True))
     found = text.rlike(rf"\b(?:{wanted})")
     plain = text
