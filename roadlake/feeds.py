@@ -5,7 +5,7 @@ Producer and consumer both read these, so a feed's wire keys and landed columns
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -93,6 +93,11 @@ ENVELOPE = schema("key BINARY, value BINARY, topic STRING, partition INT, offset
 OUTGOING = schema("topic STRING, key BINARY, value BINARY, timestamp_ms BIGINT")
 
 
+def on_topics(topics: dict[str, str], feeds: tuple[Feed, ...] = FEEDS) -> list[Feed]:
+    """The feeds with their topics renamed (usual topic → topic in use); topics not named stay as they are."""
+    return [replace(f, topic=topics.get(f.topic, f.topic)) for f in feeds]
+
+
 def feed(topic_or_name: str) -> Feed:
     """Look a feed up by topic (`vehicle_data`) or short name (`vehicle`)."""
     if topic_or_name in BY_TOPIC:

@@ -32,8 +32,9 @@ def unpack_location(text: Column) -> tuple[Column, Column]:
 
 
 def grid_cell(degrees: Column, cells_per_degree: int = 10) -> Column:
-    """Index of the grid cell holding a coordinate: floor(degrees × cells_per_degree)."""
-    return F.floor(degrees * F.lit(cells_per_degree)).cast("int")
+    """Index of the grid cell holding a coordinate: floor(degrees × cells_per_degree); NULL for numbers far beyond
+    any coordinate."""
+    return F.floor(degrees * F.lit(cells_per_degree)).try_cast("int")
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:

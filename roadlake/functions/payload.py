@@ -15,17 +15,27 @@ PAYLOAD_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICR
 _JSON_SPACE = " \t\r\n"
 
 
+# A time of day in place of an event time. Spark would read it as that time today, differently on every day.
+_TIME_OF_DAY = r'("timestamp"\s*:\s*")(\s*T?\d{1,2}:)'
+
+
 def payload_text(value: Column) -> Column:
-    """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD instead of failing the row."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Message bytes as UTF-8 text to parse; invalid byte sequences become U+FFFD instead of failing the row, and
+    an event time that lacks its date is marked so that it does not parse."""
+    return F.regexp_replace(F.make_valid_utf8(value.cast("string")), _TIME_OF_DAY, "$1?$2")
 
 
 def is_object_text(text: Column) -> Column:
-    """True when the text is shaped as one JSON object from first to last non-blank character.
+    """True when the text is one JSON object, with nothing before or after it.
 
-    Spark's JSON reader stops at the end of the first value, so trailing bytes after `}` would otherwise pass.
+    Spark's JSON reader stops at the end of the first value and takes single quotes for double ones. A text whose
+    only `}` is its last character and that has no single quote needs no closer look; others are read once more as
+    the one element of a strict array.
     """
-    return F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{") & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    inner = F.btrim(text, F.lit(_JSON_SPACE))
+    plain = (F.instr(inner, "}") == F.length(inner)) & ~text.contains("'")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return inner.startswith("{") & inner.endswith("}") & (plain | F.coalesce(F.size(elements) == 1, F.lit(False)))
 
 
 def parse_payload(text: Column, schema: T.StructType, source_zone: str | None = None) -> Column:

@@ -7,13 +7,15 @@ map side before the shuffle rather than landing whole in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
 from roadlake.feeds import BY_TOPIC, EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER
-from roadlake.functions.geo import grid_cell, haversine_km, unpack_location
+from roadlake.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km, unpack_location
 from roadlake.functions.payload import computed_once, hour_of, parse_payload, payload_text
 from roadlake.operators.decode import feed_topics
 from roadlake.operators.dedup import first_delivered
@@ -241,42 +243,55 @@ def silent_devices(vehicle: DataFrame, devices: DataFrame, log_end, quiet_minute
                                             minutes_between(F.col("last_seen"), end)).alias("silent_minutes"))
 
 
+def _around(lat: Column, lon: Column, radius_km: float, reach: int) -> Column:
+    """Cells (band, cell) around a position: its own for `reach` 0, all that a circle of `radius_km` can touch for 1.
+
+    The earth is cut into bands of latitude as high as the radius, and each band into cells at least as wide as the
+    radius anywhere in it, counted around the full circle, so that cells meet across 180 degrees of longitude and a
+    band at a pole is one cell.
+    """
+    angle = radius_km / EARTH_RADIUS_KM
+    height = math.degrees(angle)
+
+    def cells(band: Column) -> Column:
+        edge = F.greatest(F.abs(band), F.abs(band + 1)) * height
+        width = F.degrees(F.asin(F.least(F.lit(math.sin(angle)) / F.cos(F.radians(edge)), F.lit(1.0))))
+        count = F.when(edge >= 90 - height, F.lit(1)).otherwise(F.greatest(F.floor(360 / width), F.lit(1))).cast("long")
+        own = F.floor(F.pmod(lon + 180, F.lit(360.0)) / 360 * count)
+        return F.array_distinct(F.array(*(F.struct(band.alias("band"), F.pmod(own + step, count).alias("cell"))
+                                          for step in range(-reach, reach + 1))))
+
+    own = F.floor(F.greatest(F.least(lat, F.lit(90.0)), F.lit(-90.0)) / height)
+    return F.flatten(F.array(*(cells(own + step) for step in range(-reach, reach + 1))))
+
+
 def incident_exposure(emergency: DataFrame, vehicle: DataFrame, radius_km: float = 2.0,
-                      window_minutes: int = 10, cell_degrees: float = 0.1) -> DataFrame:
+                      window_minutes: int = 10) -> DataFrame:
     """Per incident with located Active reports: vehicles seen within `radius_km` and `window_minutes` of any
     of those reports.
 
-    A range join done as an equi-join: both sides get a grid cell (`cell_degrees`) and a time bucket
-    (`window_minutes`); each report is copied to its 3×3 neighbouring cells and 3 neighbouring buckets, joined
-    on (cell, bucket), and the exact distance and time test is applied to the few candidates. The cell must
-    be at least `radius_km` wide, which 0.1° is for 2 km below about 79° of latitude. No pair outside
-    neighbouring cells and buckets is ever formed.
+    A range join done as an equi-join: both sides get a cell about as large as the radius (see `_around`) and a
+    time bucket of `window_minutes`; each report is copied to the neighbouring cells and buckets, joined on
+    (cell, bucket), and the exact distance and time test is applied to the few candidates. No pair outside
+    neighbouring cells and buckets is ever formed. Positions that are not on earth are left out.
     """
     bucket_s = window_minutes * 60
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & F.col("timestamp").isNotNull()
     reports = (with_position(emergency)
-               .filter((F.col("status") == "Active") & F.col("incident_id").isNotNull() & F.col("timestamp").isNotNull()
-                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+               .filter((F.col("status") == "Active") & F.col("incident_id").isNotNull() & on_earth)
                .select("incident_id", F.col("id").alias("report_id"), F.col("timestamp").alias("report_time"),
                        F.col("latitude").alias("report_lat"), F.col("longitude").alias("report_lon")))
-    per_degree = int(round(1 / cell_degrees))
-
-    def neighbours(centre: Column) -> Column:
-        return F.explode(F.array(centre - 1, centre, centre + 1))
-
+    bucket = F.floor(F.unix_seconds("report_time") / bucket_s)
     spread_out = (reports
-                  .withColumn("cell_lat", neighbours(grid_cell(F.col("report_lat"), per_degree)))
-                  .withColumn("cell_lon", neighbours(grid_cell(F.col("report_lon"), per_degree)))
-                  .withColumn("bucket", neighbours(F.floor(F.unix_seconds("report_time") / bucket_s))))
-    seen = (with_position(vehicle)
-            .filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
-                    & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+                  .withColumn("at", F.explode(_around(F.col("report_lat"), F.col("report_lon"), radius_km, 1)))
+                  .withColumn("bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1))))
+    seen = (with_position(vehicle).filter(F.col("device_id").isNotNull() & on_earth)
             .select(F.col("id").alias("reading_id"), "device_id", "timestamp", "latitude", "longitude",
-                    grid_cell(F.col("latitude"), per_degree).alias("cell_lat"),
-                    grid_cell(F.col("longitude"), per_degree).alias("cell_lon"),
+                    F.get(_around(F.col("latitude"), F.col("longitude"), radius_km, 0), F.lit(0)).alias("at"),
                     F.floor(F.unix_seconds("timestamp") / bucket_s).alias("bucket")))
     close = (haversine_km(F.col("report_lat"), F.col("report_lon"), F.col("latitude"), F.col("longitude")) <= radius_km) \
         & (F.abs(F.unix_micros("timestamp") - F.unix_micros("report_time")) <= window_minutes * 60_000_000)
-    pairs = spread_out.join(seen, ["cell_lat", "cell_lon", "bucket"]).filter(close)
+    pairs = spread_out.join(seen, ["at", "bucket"]).filter(close)
     per = (pairs.groupBy("incident_id")
            .agg(F.count_distinct("device_id").alias("nearby_devices"), F.count_distinct("reading_id").alias("nearby_readings")))
     active = reports.groupBy("incident_id").agg(F.count(F.lit(1)).alias("active_reports"))

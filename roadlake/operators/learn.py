@@ -64,14 +64,15 @@ def aqi_forecast(weather: DataFrame, train_fraction: float = 0.75) -> DataFrame:
 
     Features use only the past and present of a cell: this hour's mean, the two previous hours (this hour's
     value when missing) and the cell's running mean over all hours so far. A ridge-regularised linear model is
-    trained on the earlier `train_fraction` of the period and predicts every (cell, hour) that has a next
-    hour; `split` marks training and held-out rows so the held-out error can be read off the result. When the
-    readings carry little signal the model falls back towards the mean instead of fitting noise.
+    trained on the earlier `train_fraction` of the period and predicts every (cell, hour). `split` marks
+    training and held-out rows, so the held-out error can be read off the result, and as `forecast` the hours
+    whose next hour is not known, each cell's newest among them. When the readings carry little signal the model
+    falls back towards the mean instead of fitting noise.
     """
     from pyspark.sql import Window
 
     so_far = Window.partitionBy("cell_lat", "cell_lon").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (cell_hours(weather).filter(F.col("next_aqi").isNotNull())
+    rows = (cell_hours(weather)
             .withColumn("lag1", F.coalesce("aqi_lag1", "aqi")).withColumn("lag2", F.coalesce("aqi_lag2", "lag1"))
             .withColumn("cell_mean", F.avg("aqi").over(so_far))
             .withColumn("cell_hours", F.count(F.lit(1)).over(so_far).cast("double"))
@@ -82,7 +83,11 @@ def aqi_forecast(weather: DataFrame, train_fraction: float = 0.75) -> DataFrame:
         return rows.select("cell_lat", "cell_lon", "hour", "aqi", F.col("next_aqi").alias("actual_next_aqi"),
                            F.lit(None).cast("double").alias("predicted_next_aqi"), F.lit("train").alias("split"))
     cut = span["lo"] + (span["hi"] - span["lo"]) * train_fraction
-    rows = rows.withColumn("split", F.when(F.col("hour") <= F.lit(cut), "train").otherwise("test"))
+    rows = rows.withColumn("split", F.when(F.col("next_aqi").isNull(), "forecast").when(F.col("hour") <= F.lit(cut), "train")
+                           .otherwise("test"))
+    if not rows.filter("split = 'train'").limit(1).count():
+        return rows.select("cell_lat", "cell_lon", "hour", "aqi", F.col("next_aqi").alias("actual_next_aqi"),
+                           F.col("cell_mean").alias("predicted_next_aqi"), "split")
     features = VectorAssembler(inputCols=AQI_FEATURES, outputCol="features").transform(rows)
     model = LinearRegression(featuresCol="features", labelCol="next_aqi", predictionCol="predicted_next_aqi",
                              regParam=1.0, elasticNetParam=0.0, standardization=True).fit(

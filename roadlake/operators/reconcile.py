@@ -38,7 +38,7 @@ def _fingerprint(feed: Feed, value_of) -> Column:
     parts: list[Column] = []
     for name in compared_fields(feed):
         parts += _canonical(name, value_of(name), kinds[name])
-    return F.to_json(F.array(*parts))
+    return F.sha2(F.to_json(F.array(*parts)), 256)  # descriptions and images are long; only digests are shuffled
 
 
 def _feed_case(per_feed) -> Column:

@@ -5,21 +5,24 @@ state tables. Each run writes under its own folder in the shared work folder (`s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.feeds import EMERGENCY, FEEDS, GPS, OUTGOING, TRAFFIC, VEHICLE, WEATHER, Feed
+from roadlake.feeds import EMERGENCY, FEEDS, GPS, OUTGOING, TRAFFIC, VEHICLE, WEATHER, Feed, on_topics
+from roadlake.functions.geo import unpack_location
 from roadlake.operators import catalog as C
 from roadlake.operators import upsert as U
 from roadlake.operators.analytics import DEVICE_SUMMARY_SQL
-from roadlake.operators.dedup import DELIVERY_ORDER, first_delivered
 from roadlake.operators.decode import decode_feed
 from roadlake.operators.encode import route_topics
 from roadlake.plans.common import messages, table
+from roadlake.plans.streams import delivered_once, follow_readings
 from roadlake.session import configure, run_folder
 from roadlake.sources.lake import lake_target
 from roadlake.sources.tables import broker_log
-from roadlake.sources.transport import ParquetLog, publish
+from roadlake.sources.transport import ParquetLog, Transport, publish, read_log
 from roadlake.streaming.landing import (QUARANTINE, ingest_feeds, land_feed, land_with_quarantine,
                                         read_landed)
 
@@ -124,10 +127,11 @@ def device_summary(spark: SparkSession, tables: str) -> DataFrame:
     return C.query_lake(spark, DEVICE_SUMMARY_SQL.format(table=name), [name])
 
 
-def export_query_result(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the device summary and store it as Parquet in this run's export folder; returns what was stored."""
+def export_query_result(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Run the device summary and store it as Parquet in `folder`, by default one of this run's own; returns what
+    was stored. A folder that exists already is refused, as its files may not be ours to remove."""
     summary = device_summary(spark, tables)
-    target = f"{run_folder(spark, 'export')}/device_summary"
+    target = folder or f"{run_folder(spark, 'export')}/device_summary"
     C.export_result(summary, target)
     return spark.read.parquet(target)
 
@@ -145,7 +149,30 @@ def produce_feed_messages(spark: SparkSession, tables: str) -> DataFrame:
     readings = table(spark, tables, "sensor_readings")
     log = ParquetLog(f"{run_folder(spark, 'produce')}/log")
     publish(route_topics(readings), log)
-    return spark.read.schema(OUTGOING).parquet(log.path).select(*OUTGOING.fieldNames())
+    return read_log(spark, log).withColumn("timestamp_ms", F.unix_millis("timestamp")).select(*OUTGOING.fieldNames())
+
+
+# Topics of a second site that shares its broker with the first.
+SITE_TOPICS = {"vehicle_data": "site2_vehicle", "gps_data": "site2_gps", "traffic_data": "site2_traffic",
+               "weather_data": "site2_weather", "emergency_data": "site2_emergency"}
+
+
+def publish_and_land_readings(spark: SparkSession, tables: str, topics: dict[str, str] = SITE_TOPICS) -> DataFrame:
+    """Publish every reading to a message log under the topic names in use and land the five feeds from that log.
+
+    Returns one row per landed record id, over all feeds: the fields a feed lacks are NULL, and the location is split
+    into latitude and longitude."""
+    root = run_folder(spark, "publish-and-land")
+    log, feeds = ParquetLog(f"{root}/log"), on_topics(topics)
+    publish(route_topics(table(spark, tables, "sensor_readings"), topics), log)
+    ingest_feeds(spark, log, root, feeds)
+    landed = [read_landed(spark, root, f).dropDuplicates(["id"]).withColumn("topic", F.lit(f.topic)) for f in feeds]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), landed)
+    latitude, longitude = unpack_location(F.col("location"))
+    return rows.withColumns({"latitude": latitude, "longitude": longitude}).select(
+        "topic", "id", "device_id", "timestamp", "latitude", "longitude", "speed", "direction", "brand", "model", "vehicle_type",
+        "camera_id", "snapshot", "temperature", "weather_condition", "precipitation", "wind_speed", "humidity",
+        "air_quality_index", "incident_id", "type", "status", "description")
 
 
 def _fresh(spark: SparkSession, name: str) -> None:
@@ -166,14 +193,21 @@ def _runs(df: DataFrame) -> DataFrame:
     return df.withColumn("_run", F.pmod(F.col("partition"), F.lit(MERGE_RUNS))).drop("partition")
 
 
+def maintain_incidents(spark: SparkSession, transport: Transport, root: str) -> DataFrame:
+    """Bring the incidents table, one current row per incident, up to date with the emergency feed.
+
+    A stream appends new reports under `root` and remembers how far it has read, so the next run with the same `root`
+    reads only what is new. The table is made from the reports, each counted once however often and in whichever run
+    it was delivered, and readers are switched to it in one step."""
+    configure(spark)
+    follow_readings(spark, transport, EMERGENCY, root, bounded=True).awaitTermination()
+    reports = delivered_once(spark, EMERGENCY, root)
+    return U.switch_table(spark, f"{LAKE_DB}.incidents", root, U.combine_incidents(U.incident_changes(reports)))
+
+
 def latest_incident_status(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge deduplicated incident reports, one batch of broker partitions at a time, into the incidents
-    table keyed by incident_id."""
-    reports = first_delivered(decode_feed(messages(spark, tables), EMERGENCY, keep=DELIVERY_ORDER), drop_order=False)
-    changes = _runs(U.incident_changes(reports, carry=("partition",)))
-    name = f"{LAKE_DB}.incidents"
-    _fresh(spark, name)
-    return U.merge_runs(spark, name, run_folder(spark, "incidents"), changes, "_run", U.combine_incidents)
+    """The incidents table after one run over the whole log."""
+    return maintain_incidents(spark, broker_log(tables), run_folder(spark, "incidents"))
 
 
 def upsert_device_last_position(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,16 +1,18 @@
-"""Streaming jobs over the broker log and the step reports: deduplication within the watermark, the
-vehicle-weather stream join, and the streaming track rebuild. Each runs as a bounded, checkpointed stream
+"""Streaming jobs over the broker log and the step reports: deduplication within the watermark, speed windows and
+vehicle-weather pairs that take in late readings, and the streaming track rebuild. Each runs as a bounded, checkpointed stream
 (`availableNow`) into Parquet and returns what it wrote; the same definitions run continuously in production.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.feeds import VEHICLE, WEATHER, Feed, schema
+from roadlake.feeds import EMERGENCY, VEHICLE, WEATHER, Feed, schema
 from roadlake.operators.decode import decode_feed
+from roadlake.operators.dedup import DELIVERY_ORDER, first_delivered
 from roadlake.operators.tracks import planned_routes
 from roadlake.plans.common import bounded_broadcast, table
 from roadlake.session import configure, run_folder
@@ -20,6 +22,9 @@ from roadlake.sources.transport import ParquetLog, Transport, read_topic
 from roadlake.streaming.aggregations import dedup_within_watermark, hourly_speed, join_vehicle_weather, sliding_speed
 from roadlake.streaming.tracks import TRACK_SCHEMA, track_positions
 
+# What each readings stream keeps of its feed, beside record id, device and time.
+MEASURES = {VEHICLE: ("speed",), WEATHER: ("temperature", "air_quality_index"), EMERGENCY: ("incident_id", "type", "status")}
+
 STEP_SCHEMA = schema("journey_id BIGINT, seq INT, gap_s INT, dlat_u INT, dlon_u INT")
 
 
@@ -53,14 +58,47 @@ def stream_dedup_within_watermark(spark: SparkSession, tables: str) -> DataFrame
     return _run(rows, run_folder(spark, "stream-dedup"), "vehicle_dedup", VEHICLE.schema)
 
 
-def stream_feed_join(spark: SparkSession, tables: str, transport: Transport | None = None) -> DataFrame:
-    """Vehicle and weather streams joined on (device_id, timestamp) as both sides arrive."""
+def follow_readings(spark: SparkSession, transport: Transport, feed: Feed, root: str, bounded: bool = False) -> StreamingQuery:
+    """Start the stream that decodes a feed once and appends its readings to `<root>/data/<topic>_readings`, with
+    the place of each in the log. It keeps no state and drops no late row; restarted, it goes on from its checkpoint."""
     configure(spark)
-    log = transport or broker_log(tables)
-    pairs = join_vehicle_weather(decoded_stream(spark, log, VEHICLE), decoded_stream(spark, log, WEATHER))
-    schema = ("device_id STRING, timestamp TIMESTAMP, vehicle_id STRING, weather_id STRING, speed DOUBLE, "
-              "temperature DOUBLE, air_quality_index DOUBLE")
-    return _run(pairs, run_folder(spark, "stream-join"), "vehicle_weather", schema)
+    rows = decode_feed(read_topic(spark, transport, feed.topic), feed, keep=DELIVERY_ORDER, filter_topic=False)
+    whole = rows.filter(F.col("id").isNotNull()).select("id", "device_id", "timestamp", *MEASURES[feed], *DELIVERY_ORDER)
+    return run_to_parquet(whole, root, f"{feed.topic}_readings", bounded=bounded)[0]
+
+
+def delivered_once(spark: SparkSession, feed: Feed, root: str) -> DataFrame:
+    """All readings appended so far, of each record id the first delivered copy."""
+    kinds = {f.name: f.dataType.simpleString() for f in feed.schema.fields}
+    columns = ", ".join(f"{name} {kinds[name]}" for name in ("id", "device_id", "timestamp", *MEASURES[feed]))
+    return first_delivered(spark.read.schema(f"{columns}, partition INT, offset BIGINT").parquet(f"{root}/data/{feed.topic}_readings"))
+
+
+def current_readings(spark: SparkSession, feed: Feed, root: str) -> DataFrame:
+    """All readings appended so far that have a device and a time, each once."""
+    return delivered_once(spark, feed, root).filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+
+
+def _followed(spark: SparkSession, tables: str, job: str, *feeds: Feed) -> list[DataFrame]:
+    root = run_folder(spark, job)
+    for query in [follow_readings(spark, broker_log(tables), feed, root, bounded=True) for feed in feeds]:
+        query.awaitTermination()
+    return [current_readings(spark, feed, root) for feed in feeds]
+
+
+def device_hourly_speed(spark: SparkSession, tables: str) -> DataFrame:
+    """Speed per device and hour from the vehicle readings stream, late readings included."""
+    return hourly_speed(*_followed(spark, tables, "hourly-speed", VEHICLE))
+
+
+def stream_device_speed_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Speed per device in ten-minute windows every five minutes from the vehicle readings stream."""
+    return sliding_speed(*_followed(spark, tables, "speed-windows", VEHICLE))
+
+
+def stream_feed_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Vehicle and weather readings of the same device and time, from two streams, whichever side comes first."""
+    return join_vehicle_weather(*_followed(spark, tables, "stream-join", VEHICLE, WEATHER))
 
 
 def step_stream(spark: SparkSession, steps: ParquetLog) -> DataFrame:
@@ -77,17 +115,3 @@ def track_stream(spark: SparkSession, tables: str, steps: ParquetLog | None = No
     routes = bounded_broadcast(planned_routes(table(spark, tables, "routes")))
     positions = track_positions(step_stream(spark, source), table(spark, tables, "journeys"), routes)
     return _run(positions, run_folder(spark, "track-stream"), "tracks", TRACK_SCHEMA)
-
-
-def hourly_speed_job(spark: SparkSession, transport: Transport, root: str, bounded: bool = False) -> tuple[StreamingQuery, str]:
-    """Start the per-device hourly speed stream on `transport`, appending each final window to
-    `<root>/data/hourly_speed`; returns the query and the data folder."""
-    configure(spark)
-    return run_to_parquet(hourly_speed(decoded_stream(spark, transport, VEHICLE)), root, "hourly_speed", bounded=bounded)
-
-
-def speed_windows_job(spark: SparkSession, transport: Transport, root: str, bounded: bool = False) -> tuple[StreamingQuery, str]:
-    """Start the ten-minute-every-five sliding speed windows stream on `transport`, appending each final
-    window to `<root>/data/speed_windows`; returns the query and the data folder."""
-    configure(spark)
-    return run_to_parquet(sliding_speed(decoded_stream(spark, transport, VEHICLE)), root, "speed_windows", bounded=bounded)

@@ -9,10 +9,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.feeds import ENVELOPE
+from roadlake.sources.lake import path_exists
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def read_log(spark: SparkSession, transport: Transport, topics: str | list[str]
               .option("endingOffsets", "latest").load())
         return df.select(*ENVELOPE.fieldNames())
     df = spark.read.schema(ENVELOPE).options(**transport.options()).parquet(transport.path)
-    return _only_topics(df, topics)
+    return _only_topics(df.select(*ENVELOPE.fieldNames()), topics)
 
 
 def read_topic(spark: SparkSession, transport: Transport, topics: str | list[str], start: str = "earliest") -> DataFrame:
@@ -126,16 +127,32 @@ def _only_topics(df: DataFrame, topics: str | list[str] | None) -> DataFrame:
     return df.filter(F.col("topic").isin(list(topics)))
 
 
+# Messages in one partition of a topic that one `publish` call adds to an offline log.
+LOG_PARTITION_ROWS = 1_000_000
+
+
 def publish(messages: DataFrame, transport: Transport, partitions: int | None = None) -> None:
-    """Send outgoing messages (`topic`, `key`, `value`, ...) to their topics, routed by the `topic` column.
+    """Send outgoing messages (`topic`, `key`, `value`, `timestamp_ms`) to their topics, routed by the `topic` column.
 
-    Kafka: one batch write; a failed send fails the job. Offline: Parquet appended under the log folder,
-    one sub-folder per topic. Records keep their stable keys, so a retried job sends the same keys again.
+    Kafka: one batch write; a failed send fails the job. Offline: Parquet in the broker's message shape, appended under
+    the log folder, one sub-folder per topic. A key always goes to the same one of `partitions` partitions (by default
+    as many as keep them at LOG_PARTITION_ROWS), and offsets go on from the last one there without gaps. One job at a
+    time may publish to an offline log. Records keep their stable keys, so a retried job sends the same keys again.
     """
     if isinstance(transport, KafkaTransport):
         (messages.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", transport.bootstrap_servers)
          .options(**transport.options).save())
         return
-    out = messages.repartition(partitions) if partitions else messages
+    spark = messages.sparkSession
+    count = partitions or 1 + messages.count() // LOG_PARTITION_ROWS
+    rows = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(count)).cast("int"))
+    place = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("timestamp_ms", "key")) - 1
+    if path_exists(spark, transport.path):
+        held = read_log(spark, transport).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        rows = rows.join(held, ["topic", "partition"], "left")
+    else:
+        rows = rows.withColumn("_next", F.lit(0))
+    out = rows.select("key", "value", "topic", "partition", (place + F.coalesce("_next", F.lit(0))).cast("long").alias("offset"),
+                      F.timestamp_millis("timestamp_ms").alias("timestamp"), F.lit(0).alias("timestampType"))
     out.write.mode("append").partitionBy("topic").parquet(transport.path)

@@ -1,69 +1,43 @@
-"""Stateful streaming over the vehicle and weather feeds: deduplication within the watermark, tumbling and
-sliding event-time windows, and a stream-stream join on the reading key.
+"""Deduplication within the watermark, and what the reading streams serve: speed windows and vehicle-weather pairs.
 
-Lateness: messages may arrive hours behind newer event times, so these queries take a watermark delay as
-large as the lateness they must accept (six hours by default). State for a key or window is dropped once the
-watermark passes it, which keeps state bounded on an endless stream. Windowed results are appended once the
-watermark closes their window, so each window is emitted exactly once with its final values.
+A window or a pair has to take in every reading, however late it arrives. Holding all of them open in a stream's state
+would need state without bound, so the streams keep none: they decode readings once and append them (see
+`roadlake.plans.streams`), and the functions here make the current result from what has been appended so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LATENESS = "6 hours"
-
-
-def valid_reading(id_col: str = "id") -> Column:
-    """Rows that carry a record id, a device and an event time.
-
-    Kept as one predicate that mentions the event-time column, so Spark evaluates it after the watermark:
-    rows lacking an id still move event time forward without being counted.
-    """
-    ok = F.col(id_col).isNotNull() & F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
-    return F.coalesce(F.when(F.col("timestamp").isNotNull(), ok), F.lit(False))
+# How long the deduplicating stream remembers a record id. Copies and originals further behind are dropped.
+LATENESS = "8 days"
 
 
 def dedup_within_watermark(rows: DataFrame, lateness: str = LATENESS, key: str = "id") -> DataFrame:
     """Drop redelivered copies of a record id while streaming; an id is remembered until the watermark
-    passes its event time by `lateness`. Rows without an id are not records and are dropped."""
-    return (rows.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark([key])
-            .filter(F.col(key).isNotNull()))
+    passes its event time by `lateness`. Rows without an id are not records and are dropped first."""
+    return (rows.filter(F.col(key).isNotNull()).withWatermark("timestamp", lateness)
+            .dropDuplicatesWithinWatermark([key]))
 
 
-def hourly_speed(vehicle: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per device and UTC hour: readings, mean and top speed, each copy of a record counted once."""
-    rows = (vehicle.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["id"])
-            .filter(valid_reading()))
-    return (rows.groupBy("device_id", F.window("timestamp", "1 hour").alias("w"))
+def hourly_speed(readings: DataFrame) -> DataFrame:
+    """Per device and UTC hour: readings, mean and top speed."""
+    return (readings.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"),
-                 F.max("speed").alias("max_speed"))
-            .select("device_id", F.col("w.start").alias("hour"), "readings", "avg_speed", "max_speed"))
+                 F.max("speed").alias("max_speed")))
 
 
-def sliding_speed(vehicle: DataFrame, length: str = "10 minutes", every: str = "5 minutes",
-                  lateness: str = LATENESS) -> DataFrame:
+def sliding_speed(readings: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:
     """Per device, windows of `length` starting every `every` since the epoch: readings and mean speed."""
-    rows = (vehicle.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["id"])
-            .filter(valid_reading()))
-    return (rows.groupBy("device_id", F.window("timestamp", length, every).alias("w"))
+    return (readings.groupBy("device_id", F.window("timestamp", length, every).alias("w"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"))
             .select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "readings", "avg_speed"))
 
 
-def join_vehicle_weather(vehicle: DataFrame, weather: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Pairs of deduplicated vehicle and weather rows with equal device_id and timestamp, emitted as soon as
-    both sides have arrived. Equality on event time lets Spark evict each side's state at the watermark."""
-    v = (vehicle.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["id"])
-         .filter(valid_reading())
-         .select(F.col("id").alias("vehicle_id"), F.col("device_id").alias("v_device"),
-                 F.col("timestamp").alias("v_time"), "speed"))
-    w = (weather.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["id"])
-         .filter(valid_reading())
-         .select(F.col("id").alias("weather_id"), F.col("device_id").alias("w_device"),
-                 F.col("timestamp").alias("w_time"), "temperature", "air_quality_index"))
-    joined = v.join(w, (F.col("v_device") == F.col("w_device")) & (F.col("v_time") == F.col("w_time")), "inner")
-    return joined.select(F.col("v_device").alias("device_id"), F.col("v_time").alias("timestamp"), "vehicle_id",
-                         "weather_id", "speed", "temperature", "air_quality_index")
+def join_vehicle_weather(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
+    """Pairs of vehicle and weather readings with equal device_id and timestamp."""
+    return (vehicle.withColumnRenamed("id", "vehicle_id")
+            .join(weather.withColumnRenamed("id", "weather_id"), ["device_id", "timestamp"])
+            .select("device_id", "timestamp", "vehicle_id", "weather_id", "speed", "temperature", "air_quality_index"))
