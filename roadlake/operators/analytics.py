@@ -115,6 +115,35 @@ def hourly_air_quality_by_cell(weather: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.avg(aqi).alias("avg_aqi"), F.max(aqi).alias("max_aqi")))
 
 
+def air_quality_by_traffic(weather: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """Mean air quality of cells and hours by how many vehicles were seen in them, none included."""
+    cell = ["cell_lat", "cell_lon", "hour"]
+    placed = keyed(with_position(vehicle)).select("device_id", grid_cell(F.col("latitude")).alias("cell_lat"),
+                                                  grid_cell(F.col("longitude")).alias("cell_lon"), hour_of(F.col("timestamp")).alias("hour"))
+    traffic = placed.groupBy(*cell).agg(F.count_distinct("device_id").alias("vehicles"))
+    return (hourly_air_quality_by_cell(weather).join(traffic, cell, "left")
+            .groupBy(F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles"))
+            .agg(F.count("*").alias("cell_hours"), F.avg("avg_aqi").alias("avg_aqi")))
+
+
+def route_congestion(vehicle: DataFrame, devices: DataFrame, routes: DataFrame, within_degrees: float = 0.01) -> DataFrame:
+    """Per route and hour: vehicles, readings and mean speed of vehicles driving on their home route.
+
+    A reading is on the route if it lies within `within_degrees` of the straight line from origin to destination, in
+    the plane of latitude and longitude."""
+    homes = devices.select("device_id", F.col("home_route_id").alias("route_id")).join(
+        routes.select("route_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon"), "route_id")
+    rows = keyed(with_position(vehicle)).select("device_id", "timestamp", "speed", "latitude", "longitude").join(homes, "device_id")
+    d_lat, d_lon = F.col("dest_lat") - F.col("origin_lat"), F.col("dest_lon") - F.col("origin_lon")
+    p_lat, p_lon = F.col("latitude") - F.col("origin_lat"), F.col("longitude") - F.col("origin_lon")
+    along = F.coalesce(F.try_divide(p_lat * d_lat + p_lon * d_lon, d_lat * d_lat + d_lon * d_lon), F.lit(0.0))
+    nearest = F.greatest(F.least(along, F.lit(1.0)), F.lit(0.0))
+    return (rows.filter(F.hypot(p_lat - nearest * d_lat, p_lon - nearest * d_lon) <= within_degrees)
+            .groupBy("route_id", hour_of(F.col("timestamp")).alias("hour"))
+            .agg(F.count_distinct("device_id").alias("vehicles"), F.count("*").alias("readings"),
+                 F.avg(F.when(~F.isnan("speed"), F.col("speed"))).alias("avg_speed")))
+
+
 def top_polluted_cells(weather: DataFrame, top: int = 20, min_readings: int = 5) -> DataFrame:
     """The `top` cells with the highest mean air quality index over the whole period."""
     cells = (aqi_rows(weather).groupBy("cell_lat", "cell_lon")

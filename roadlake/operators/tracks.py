@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import MICRO, has_arrived, haversine_km, route_step, to_micro
+from roadlake.functions.geo import grid_cell, MICRO, has_arrived, haversine_km, route_step, to_micro
 
 STEP_KEY = ("journey_id", "seq")
 
@@ -149,8 +149,10 @@ def with_previous(rows: DataFrame, by: str, order: list[str], carry: list[str],
                                      for c in cols]))
 
 
-def device_trips(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
-    """Split each device's readings into trips wherever it was silent for more than `gap_minutes`.
+def trips_of(readings: DataFrame, gap_minutes: int, **summaries: tuple) -> DataFrame:
+    """One row per trip (`device_id`, `trip_no`): each device's readings, split wherever it was silent for more than
+    `gap_minutes`. `summaries` names what to keep of a trip as (column, aggregate), where the aggregate (such as F.min)
+    gives the same result over parts of a trip as over the whole.
 
     Buckets are `gap_minutes` wide, so two readings in one bucket are never more than the gap apart and a
     trip can only start at a bucket's first reading: a bucket starts a trip unless the bucket just before it
@@ -158,11 +160,9 @@ def device_trips(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
     bucket) summary built with partial aggregation; no task ever holds all of one device's readings.
     """
     gap = gap_minutes * 60
-    fix = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    buckets = (readings.withColumn("_bucket", time_bucket(F.col("timestamp"), gap))
-               .groupBy("device_id", "_bucket")
+    buckets = (readings.withColumn("_bucket", time_bucket(F.col("timestamp"), gap)).groupBy("device_id", "_bucket")
                .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
-                    F.count(F.lit(1)).alias("_n"), F.count_if(fix).alias("_fix")))
+                    *[combine(column).alias(name) for name, (column, combine) in summaries.items()]))
     order = Window.partitionBy("device_id").orderBy("_bucket")
     prev_bucket, prev_last = F.lag("_bucket").over(order), F.lag("_last").over(order)
     joined_on = ((prev_bucket == F.col("_bucket") - 1)
@@ -170,8 +170,28 @@ def device_trips(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
     starts = buckets.withColumn("_start", (~F.coalesce(joined_on, F.lit(False))).cast("int"))
     numbered = starts.withColumn("trip_no", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy("device_id", F.col("trip_no").cast("int").alias("trip_no"))
-            .agg(F.min("_first").alias("start_time"), F.max("_last").alias("end_time"),
-                 F.sum("_n").alias("readings"), F.sum("_fix").alias("with_fix")))
+            .agg(*[combine(name).alias(name) for name, (_, combine) in summaries.items()]))
+
+
+def device_trips(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Each device's trips (see `trips_of`) with their times, readings and readings that have a position."""
+    fix = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return trips_of(readings, gap_minutes, start_time=(F.col("timestamp"), F.min), end_time=(F.col("timestamp"), F.max),
+                    readings=(F.lit(1), F.sum), with_fix=(fix.cast("int"), F.sum))
+
+
+def trip_flows(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """How many trips lead from each 0.1-degree cell to each other, by how many devices, and their mean minutes.
+
+    A trip runs from its first to its last reading with a position on earth; trips without any are left out."""
+    on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    place = F.when(on_earth, F.struct("timestamp", "reading_id", "latitude", "longitude"))
+    trips = trips_of(readings, gap_minutes, a=(place, F.min), b=(place, F.max)).where("a IS NOT NULL")
+    cells = [grid_cell(F.col(end)[axis]).alias(f"{name}_cell_{axis[:3]}")
+             for end, name in (("a", "origin"), ("b", "dest")) for axis in ("latitude", "longitude")]
+    minutes = (F.unix_micros("b.timestamp") - F.unix_micros("a.timestamp")) / 60_000_000
+    return (trips.groupBy(*cells).agg(F.count("*").alias("trips"), F.count_distinct("device_id").alias("devices"),
+                                      F.avg(minutes).alias("avg_minutes")))
 
 
 def device_daily_distance(readings: DataFrame, gap_minutes: int = 5) -> DataFrame:

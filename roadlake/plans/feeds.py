@@ -93,3 +93,14 @@ def out_of_range_readings(spark: SparkSession, tables: str) -> DataFrame:
 def incident_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """Vehicles seen within 2 km and 10 minutes of each incident's Active reports."""
     return A.incident_exposure(clean(spark, tables, EMERGENCY), clean(spark, tables, VEHICLE))
+
+
+def air_quality_by_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Air quality of grid cells by the number of vehicles in them that hour."""
+    feeds = clean_many(spark, tables, [WEATHER, VEHICLE])
+    return A.air_quality_by_traffic(feeds[WEATHER.topic], feeds[VEHICLE.topic])
+
+
+def route_congestion(spark: SparkSession, tables: str) -> DataFrame:
+    """Speed of vehicles on their home route, per route and hour."""
+    return A.route_congestion(clean(spark, tables, VEHICLE), table(spark, tables, "devices"), table(spark, tables, "routes"))

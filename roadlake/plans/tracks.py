@@ -163,6 +163,11 @@ def device_trips(spark: SparkSession, tables: str) -> DataFrame:
     return TR.device_trips(table(spark, tables, "sensor_readings"))
 
 
+def trip_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips from each grid cell to each other, for transport planning."""
+    return TR.trip_flows(table(spark, tables, "sensor_readings"))
+
+
 def device_daily_distance(spark: SparkSession, tables: str) -> DataFrame:
     return TR.device_daily_distance(table(spark, tables, "sensor_readings"))
 
