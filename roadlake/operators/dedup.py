@@ -33,13 +33,14 @@ def clean_feed(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Dat
     return first_delivered(decoded)
 
 
-def clean_feeds(messages: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
+def clean_feeds(messages: DataFrame, feeds: Sequence[Feed], fields: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Several feeds decoded and deduplicated from one scan of the log, keyed by topic.
 
     Each message is decoded against its own feed's schema into a shared row of the feeds' columns (a name
     means the same type in every feed), copies are removed in one shuffle keyed by (topic, id), and the
     result is written once to the session's checkpoint folder, so each feed is then read from the narrow
-    decoded rows rather than from the raw log again.
+    decoded rows rather than from the raw log again. `fields` names the columns to decode beside the id; without it
+    all are decoded and stored.
     """
     from pyspark.sql import types as T
 
@@ -48,17 +49,18 @@ def clean_feeds(messages: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFra
     columns: dict[str, T.DataType] = {}
     for f in feeds:
         for field in f.schema.fields:
-            columns.setdefault(field.name, field.dataType)
+            if not fields or field.name in ("id", *fields):
+                columns.setdefault(field.name, field.dataType)
     text = F.col("_text")
     rows = (messages.filter(F.col("topic").isin([f.topic for f in feeds]))
             .select("topic", *DELIVERY_ORDER, payload_text(F.col("value")).alias("_text")))
     shared = []
     for f in feeds:
-        decoded = parse_payload(text, f.schema)
+        decoded = parse_payload(text, T.StructType([x for x in f.schema.fields if x.name in columns]))
         shared.append(F.when(F.col("topic") == f.topic, F.struct(*[
             (decoded[name] if name in f.columns else F.lit(None).cast(kind)).alias(name)
             for name, kind in columns.items()])))
     flat = rows.select("topic", *DELIVERY_ORDER, computed_once(F.coalesce(*shared)).alias("_row")).select(
         "topic", *DELIVERY_ORDER, "_row.*")
     unique = first_delivered(flat, partition_by=("topic",)).checkpoint()
-    return {f.topic: unique.filter(F.col("topic") == f.topic).select(*f.columns) for f in feeds}
+    return {f.topic: unique.filter(F.col("topic") == f.topic).select(*[c for c in f.columns if c in columns]) for f in feeds}

@@ -16,9 +16,9 @@ from roadlake.functions.payload import hour_of
 from roadlake.operators.analytics import aqi_rows, with_position
 
 
-def incident_hotspots(emergency: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def incident_hotspots(emergency: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 10_000) -> DataFrame:
     """Cluster incident report locations into `k` hotspots with k-means, iterating until assignments settle
-    (centres stop moving) or `max_iter` rounds. One row per hotspot: centre, reports, distinct incidents and
+    (centres stop moving); `max_iter` only guards against an endless run. One row per hotspot: centre, reports, distinct incidents and
     the mean distance of its reports from the centre in km. The located reports are written to the
     checkpoint folder once, since every k-means round and the final scoring read them."""
     located = (with_position(emergency)

@@ -149,7 +149,7 @@ def with_previous(rows: DataFrame, by: str, order: list[str], carry: list[str],
                                      for c in cols]))
 
 
-def trips_of(readings: DataFrame, gap_minutes: int, **summaries: tuple) -> DataFrame:
+def trips_of(readings: DataFrame, gap_minutes: int, /, **summaries: tuple) -> DataFrame:
     """One row per trip (`device_id`, `trip_no`): each device's readings, split wherever it was silent for more than
     `gap_minutes`. `summaries` names what to keep of a trip as (column, aggregate), where the aggregate (such as F.min)
     gives the same result over parts of a trip as over the whole.

@@ -18,13 +18,16 @@ from roadlake.sources.transport import read_log
 # Broadcast a planning table only while it stays this small; above it the join falls back to a shuffle.
 BROADCAST_MAX_ROWS = 100_000
 
+# A scan of fewer splits than this is small enough to deal out over the cluster before decoding.
+SMALL_SPLITS = 32
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has task slots (a small table, or one large
     row group) round-robin over all slots, so per-row work such as JSON decoding runs in parallel. A large
-    input already has more splits than slots and is left as it is, without a shuffle."""
+    input is never shuffled: one of more than SMALL_SPLITS splits is left as it is on a cluster of any size."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(slots) if df.rdd.getNumPartitions() < min(slots, SMALL_SPLITS) else df
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,9 +41,9 @@ def landed(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
     return decode_feed(messages(spark, tables), feed)
 
 
-def clean_many(spark: SparkSession, tables: str, feeds: list[Feed]) -> dict[str, DataFrame]:
+def clean_many(spark: SparkSession, tables: str, feeds: list[Feed], fields: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Several deduplicated feeds from one read of the log (see `clean_feeds`)."""
-    return clean_feeds(messages(spark, tables), feeds)
+    return clean_feeds(messages(spark, tables), feeds, fields)
 
 
 def clean(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:

@@ -31,12 +31,12 @@ def pollution_exposure(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def speed_by_weather(spark: SparkSession, tables: str) -> DataFrame:
-    feeds = clean_many(spark, tables, [VEHICLE, WEATHER])
+    feeds = clean_many(spark, tables, [VEHICLE, WEATHER], ("device_id", "timestamp", "speed", "weather_condition"))
     return A.speed_by_weather(feeds[VEHICLE.topic], feeds[WEATHER.topic])
 
 
 def speed_sensor_disagreement(spark: SparkSession, tables: str) -> DataFrame:
-    feeds = clean_many(spark, tables, [VEHICLE, GPS])
+    feeds = clean_many(spark, tables, [VEHICLE, GPS], ("device_id", "timestamp", "speed"))
     return A.speed_sensor_disagreement(feeds[VEHICLE.topic], feeds[GPS.topic])
 
 
@@ -97,7 +97,7 @@ def incident_exposure(spark: SparkSession, tables: str) -> DataFrame:
 
 def air_quality_by_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Air quality of grid cells by the number of vehicles in them that hour."""
-    feeds = clean_many(spark, tables, [WEATHER, VEHICLE])
+    feeds = clean_many(spark, tables, [WEATHER, VEHICLE], ("device_id", "timestamp", "location", "air_quality_index"))
     return A.air_quality_by_traffic(feeds[WEATHER.topic], feeds[VEHICLE.topic])
 
 

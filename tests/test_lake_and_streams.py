@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from roadlake.feeds import ENVELOPE, FEEDS, VEHICLE, WEATHER
+from roadlake.feeds import EMERGENCY, ENVELOPE, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER
 from roadlake.operators import catalog as C
 from roadlake.operators import upsert as U
 from roadlake.operators.decode import decode_feed
@@ -23,13 +23,27 @@ def _multiset(rows, cols):
     return Counter(tuple(repr(r[c]) for c in cols) for r in rows)
 
 
-@pytest.mark.parametrize("job,feed", [(lake.land_vehicle_feed, VEHICLE), (lake.land_weather_feed, WEATHER)],
-                         ids=["vehicle", "weather"])
+@pytest.mark.parametrize("job,feed", [
+    (lake.land_vehicle_feed, VEHICLE), (lake.land_gps_feed, GPS), (lake.land_traffic_feed, TRAFFIC),
+    (lake.land_weather_feed, WEATHER), (lake.land_emergency_feed, EMERGENCY)], ids=lambda x: getattr(x, "name", ""))
 def test_landing_lands_every_message_once(spark, tables, job, feed):
     got = _multiset([r.asDict() for r in job(spark, tables).collect()], feed.columns)
     assert got == _multiset(brute.landed(tables, feed.topic), feed.columns)
 
 
+def test_catalog_tables_and_views_have_the_feeds_columns(spark, odd):
+    want = {(f.topic, i, x.name, x.dataType.simpleString()) for f in FEEDS for i, x in enumerate(f.schema.fields, 1)}
+    assert {tuple(r) for r in lake.catalog_landed_tables(spark, odd).collect()} == want
+    assert {tuple(r) for r in lake.external_views(spark, odd).collect()} == want
+
+
+def test_export_holds_the_device_summary(spark, odd, scratch):
+    exported = lake.export_query_result(spark, odd, f"{scratch}/summary")
+    assert sorted(map(str, exported.collect())) == sorted(map(str, lake.device_summary(spark, odd).collect()))
+    with pytest.raises(FileExistsError):
+        lake.export_query_result(spark, odd, f"{scratch}/summary")
+
+
 def test_ingest_five_feeds_counts(spark, tables):
     sizes = Counter(m["topic"] for m in brute.load(tables, "feed_messages"))
     got = {r["topic"]: r["landed_rows"] for r in lake.ingest_five_feeds(spark, tables).collect()}
