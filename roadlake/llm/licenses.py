@@ -8,39 +8,34 @@ from pyspark.sql import functions as F
 from roadlake.llm.common import table
 from roadlake.llm.license_texts import LICENSES
 
-# Spellings that licences use for the same word, after lower-casing.
+# Spellings and words that copies of a licence use for the same thing, in lower case and without spaces.
 SPELLINGS = {
-    "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "sub-license": "sublicense",
-    "organisation": "organization", "authorised": "authorized", "recognised": "recognized", "utilisation": "utilization",
-    "favour": "favor", "honour": "honor", "labour": "labor", "analyse": "analyze", "whilst": "while", "fulfil": "fulfill",
-    "judgement": "judgment", "per cent": "percent", "copyright owner": "copyright holder", "noncommercial": "non-commercial",
-    "https://": "http://",
+    "licence": "license", "organisation": "organization", "authorised": "authorized", "recognised": "recognized",
+    "utilisation": "utilization", "favour": "favor", "honour": "honor", "labour": "labor", "analyse": "analyze",
+    "whilst": "while", "fulfill": "fulfil", "judgement": "judgment", "copyrightowner": "copyrightholder", "https": "http",
 }
 
 # A line that names the holder: "Copyright (c) 2020 ...". Wrapped prose may start a line with "copyright" too.
-COPYRIGHT_LINE = r"(?m)^[ \t#*/;-]*(?:copyright\s*(?:\(c\)|©|\d{4}|[\[<{(]year)|\(c\)\s|©).*$"
+COPYRIGHT_LINE = r"^[ \t#*/;-]*(?:copyright\s*(?:\(c\)|©|\d{4}|[\[<{(]year)|\(c\)\s|©)"
 
 
-def canonical(text: Column) -> Column:
-    """A licence's wording without what may differ between copies: case, punctuation, white space, copyright lines
-    and equivalent spellings."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    wanted = "|".join(sorted(map(_escaped, SPELLINGS), key=len, reverse=True))
-    found = text.rlike(rf"\b(?:{wanted})")
-    plain = text
-    for variant, usual in SPELLINGS.items():
-        plain = F.regexp_replace(plain, rf"\b{_escaped(variant)}", usual)
-    return F.regexp_replace(F.when(found, plain).otherwise(text), r"[^\p{L}\p{N}]+", "")
+def bare_lines(text: Column) -> Column:
+    """A text's lines in lower case, of letters and digits only; lines that name a copyright holder are left empty."""
+    return F.transform(F.split(F.lower(text), "\n"), lambda line: F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(
+        F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")))
 
 
-def _escaped(words: str) -> str:
-    return words.replace("/", r"\/")
+def digest(bare: Column) -> Column:
+    """Digest of a bare text in its usual spelling."""
+    for variant, usual in SPELLINGS.items():
+        bare = F.replace(bare, F.lit(variant), F.lit(usual))
+    return F.sha2(bare, 256)
 
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = LICENSES) -> DataFrame:
     """`license_id` and `digest` of each known text; equal wordings count once."""
     texts = spark.createDataFrame(licenses, "license_id string, text string")
-    return texts.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license_id").alias("license_id"))
+    return texts.groupBy(digest(F.array_join(bare_lines(F.col("text")), "")).alias("digest")).agg(F.min("license_id").alias("license_id"))
 
 
 def scan_licenses(texts: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
@@ -51,11 +46,11 @@ def scan_licenses(texts: DataFrame, known: DataFrame, text: str = "text") -> Dat
     list kept with the library, so Spark broadcasts it; input columns of the added names are replaced.
     """
     names = [c for c in texts.columns if c not in ("license_id", "line")]
-    lines = F.split(text, r"\r?\n")
-    parts = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text)), lines)).otherwise(F.array(F.col(text)))
     keep = [c for c in names if c != text]
-    pieces = texts.select(*keep, F.posexplode(parts).alias("line", "_piece")).where("length(_piece) > 0")
-    return (pieces.withColumn("digest", F.sha2(canonical(F.col("_piece")), 256)).join(F.broadcast(known), "digest")
+    lines = texts.select(*keep, bare_lines(F.col(text)).alias("_lines"))
+    parts = F.when(F.size("_lines") > 1, F.concat(F.array(F.array_join("_lines", "")), "_lines")).otherwise(F.col("_lines"))
+    pieces = lines.select(*keep, F.posexplode(parts).alias("line", "_piece")).where("length(_piece) > 0")
+    return (pieces.withColumn("digest", digest(F.col("_piece"))).join(F.broadcast(known), "digest")
             .select(*keep, "license_id", "line"))
 
 
