@@ -35,7 +35,8 @@ def is_object_text(text: Column) -> Column:
     inner = F.btrim(text, F.lit(_JSON_SPACE))
     plain = (F.instr(inner, "}") == F.length(inner)) & ~text.contains("'")
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return inner.startswith("{") & inner.endswith("}") & (plain | F.coalesce(F.size(elements) == 1, F.lit(False)))
+    one = F.when(plain, F.lit(True)).otherwise(F.coalesce(F.size(elements) == 1, F.lit(False)))  # reads again only if it must
+    return inner.startswith("{") & inner.endswith("}") & one
 
 
 def parse_payload(text: Column, schema: T.StructType, source_zone: str | None = None) -> Column:

@@ -23,8 +23,8 @@ def decode_messages(messages: DataFrame, schema: T.StructType, keep: Sequence[st
     `partition` and `offset`) alongside the decoded fields. `source_zone` names the zone of event times sent
     without one, for devices whose clocks run on local time.
     """
-    parsed = computed_once(parse_payload(payload_text(F.col("value")), schema, source_zone))
-    return (messages.select(*keep, parsed.alias(_PARSED))
+    parsed = computed_once(parse_payload(F.col("_text"), schema, source_zone))
+    return (messages.select(*keep, payload_text(F.col("value")).alias("_text")).select(*keep, parsed.alias(_PARSED))
             .select(*keep, *[F.col(f"{_PARSED}.{f.name}").alias(f.name) for f in schema.fields]))
 
 
