@@ -304,17 +304,19 @@ def incident_exposure(emergency: DataFrame, vehicle: DataFrame, radius_km: float
     (cell, bucket), and the exact distance and time test is applied to the few candidates. No pair outside
     neighbouring cells and buckets is ever formed. Positions that are not on earth are left out.
     """
+    def placed(rows: DataFrame) -> DataFrame:  # the tests below read a position many times; unpack it once
+        return with_position(rows).withColumns({c: computed_once(F.col(c)) for c in ("latitude", "longitude")})
+
     bucket_s = window_minutes * 60
     on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & F.col("timestamp").isNotNull()
-    reports = (with_position(emergency)
-               .filter((F.col("status") == "Active") & F.col("incident_id").isNotNull() & on_earth)
+    reports = (placed(emergency.filter((F.col("status") == "Active") & F.col("incident_id").isNotNull())).filter(on_earth)
                .select("incident_id", F.col("id").alias("report_id"), F.col("timestamp").alias("report_time"),
                        F.col("latitude").alias("report_lat"), F.col("longitude").alias("report_lon")))
     bucket = F.floor(F.unix_seconds("report_time") / bucket_s)
     spread_out = (reports
                   .withColumn("at", F.explode(_around(F.col("report_lat"), F.col("report_lon"), radius_km, 1)))
                   .withColumn("bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1))))
-    seen = (with_position(vehicle).filter(F.col("device_id").isNotNull() & on_earth)
+    seen = (placed(vehicle.filter(F.col("device_id").isNotNull())).filter(on_earth)
             .select(F.col("id").alias("reading_id"), "device_id", "timestamp", "latitude", "longitude",
                     F.get(_around(F.col("latitude"), F.col("longitude"), radius_km, 0), F.lit(0)).alias("at"),
                     F.floor(F.unix_seconds("timestamp") / bucket_s).alias("bucket")))
