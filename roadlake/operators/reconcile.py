@@ -7,6 +7,8 @@ One grouping of both sides by (topic, id) then classifies every sent id and ever
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def landed_fingerprints(log: DataFrame) -> DataFrame:
     return out.select("topic", F.col("_r.id").alias("id"), F.col("_r.fp").alias("fp"))
 
 
+def table_fingerprints(landed: dict[Feed, DataFrame]) -> DataFrame:
+    """(topic, id, fp) for every row of landed feed tables."""
+    def rows_of(feed: Feed, rows: DataFrame) -> DataFrame:
+        def value_of(name: str) -> Column:
+            if name == "location":
+                lat, lon = unpack_location(F.col(name))
+                return F.struct(lat.alias("lat"), lon.alias("lon"))
+            return F.col(name)
+        return rows.select(F.lit(feed.topic).alias("topic"), "id", _fingerprint(feed, value_of).alias("fp"))
+
+    return reduce(DataFrame.unionByName, (rows_of(feed, rows) for feed, rows in landed.items()))
+
+
 def sent_fingerprints(readings: DataFrame, reading_id: str = "reading_id") -> DataFrame:
     """(topic, id, fp) for the five records of every reading, as the producer encodes them."""
     records = []

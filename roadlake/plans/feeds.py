@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER
 from roadlake.operators import analytics as A
 from roadlake.operators.audit import out_of_range_readings as _out_of_range
+from roadlake.operators.happenings import merge_reports
 from roadlake.functions.geo import unpack_location as location_pair
 from roadlake.plans.common import clean, clean_many, landed, messages, table
 
@@ -104,3 +105,8 @@ def air_quality_by_traffic(spark: SparkSession, tables: str) -> DataFrame:
 def route_congestion(spark: SparkSession, tables: str) -> DataFrame:
     """Speed of vehicles on their home route, per route and hour."""
     return A.route_congestion(clean(spark, tables, VEHICLE), table(spark, tables, "devices"), table(spark, tables, "routes"))
+
+
+def merge_incident_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Emergency reports of the same happening merged into one event each, for dispatchers."""
+    return merge_reports(clean(spark, tables, EMERGENCY))

@@ -17,12 +17,13 @@ from roadlake.operators import upsert as U
 from roadlake.operators.analytics import DEVICE_SUMMARY_SQL
 from roadlake.operators.decode import decode_feed
 from roadlake.operators.encode import route_topics
-from roadlake.plans.common import messages, table
+from roadlake.operators.snapshots import archive_images
+from roadlake.plans.common import clean, table
 from roadlake.plans.streams import delivered_once, follow_readings
 from roadlake.session import configure, run_folder
-from roadlake.sources.lake import lake_target
+from roadlake.sources.lake import lake_target, path_exists
 from roadlake.sources.tables import broker_log
-from roadlake.sources.transport import ParquetLog, Transport, publish, read_log
+from roadlake.sources.transport import ParquetLog, Transport, publish, read_log, read_topic
 from roadlake.streaming.landing import (QUARANTINE, ingest_feeds, land_feed, land_with_quarantine,
                                         read_landed)
 
@@ -175,24 +176,6 @@ def publish_and_land_readings(spark: SparkSession, tables: str, topics: dict[str
         "air_quality_index", "incident_id", "type", "status", "description")
 
 
-def _fresh(spark: SparkSession, name: str) -> None:
-    """Start a job's state table afresh: drop the catalog entry of an earlier run (its files stay)."""
-    kind = C.table_type(spark, name)
-    if kind == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
-    elif kind is not None:
-        raise ValueError(f"{name} exists as a {kind} table; refusing to replace it")
-
-
-# Batches merged one after another into a state table: broker partitions are dealt into this many runs, so
-# the number of sequential merges stays fixed however many partitions a topic has.
-MERGE_RUNS = 4
-
-
-def _runs(df: DataFrame) -> DataFrame:
-    return df.withColumn("_run", F.pmod(F.col("partition"), F.lit(MERGE_RUNS))).drop("partition")
-
-
 def maintain_incidents(spark: SparkSession, transport: Transport, root: str) -> DataFrame:
     """Bring the incidents table, one current row per incident, up to date with the emergency feed.
 
@@ -210,11 +193,31 @@ def latest_incident_status(spark: SparkSession, tables: str) -> DataFrame:
     return maintain_incidents(spark, broker_log(tables), run_folder(spark, "incidents"))
 
 
+def maintain_positions(spark: SparkSession, transport: Transport, root: str) -> DataFrame:
+    """Bring the device_positions table, one row per device, up to date with the vehicle feed.
+
+    A stream merges each batch of new rows into the table, so every message is read once over all runs with the same
+    `root`. A batch that is repeated after a failure changes nothing, as the newest row wins either way."""
+    configure(spark)
+    name, checkpoint = f"{LAKE_DB}.device_positions", f"{root}/checkpoints/positions"
+    if not path_exists(spark, checkpoint):  # a first run does not go on from the table of another root
+        none = spark.createDataFrame([], VEHICLE.schema)
+        U.switch_table(spark, name, root, U.combine_positions(U.position_changes(none)))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        U.merge_into(batch.sparkSession, name, root, U.position_changes(batch), U.combine_positions)
+
+    rows = decode_feed(read_topic(spark, transport, VEHICLE.topic), VEHICLE, filter_topic=False)
+    rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def upsert_device_last_position(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge landed vehicle rows, one batch of broker partitions at a time, into device_positions keyed by
-    device_id."""
-    rows = decode_feed(messages(spark, tables), VEHICLE, keep=("partition",))
-    changes = _runs(U.position_changes(rows, carry=("partition",)))
-    name = f"{LAKE_DB}.device_positions"
-    _fresh(spark, name)
-    return U.merge_runs(spark, name, run_folder(spark, "positions"), changes, "_run", U.combine_positions)
+    """The device_positions table after one run over the whole log."""
+    return maintain_positions(spark, broker_log(tables), run_folder(spark, "positions"))
+
+
+def archive_snapshots(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Store the traffic cameras' images, each once, in the archive under `root`, by default one of this run's own."""
+    return archive_images(clean(spark, tables, TRAFFIC), root or run_folder(spark, "snapshots"))

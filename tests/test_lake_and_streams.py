@@ -155,11 +155,10 @@ def test_merging_runs_in_any_order_gives_one_table(spark, odd, scratch):
     rows = decode_feed(messages(spark, odd), VEHICLE, keep=("partition", "offset"))
     changes = U.position_changes(rows, carry=("offset",)).withColumn("run", F.col("offset") % 3).drop("offset")
     results = []
-    for k, order in enumerate(("run", "-run")):
-        name = f"lake_merge.positions_{k}"
-        spark.sql("CREATE DATABASE IF NOT EXISTS lake_merge")
-        runs = changes.withColumn("run", F.col("run") if order == "run" else -F.col("run"))
-        out = U.merge_runs(spark, name, f"{scratch}/t{k}", runs, "run", U.combine_positions)
+    for k, order in enumerate(((0, 1, 2), (2, 1, 0))):
+        for run in order:
+            out = U.merge_into(spark, f"lake_merge.positions_{k}", f"{scratch}/t{k}", changes.filter(F.col("run") == run).drop("run"),
+                               U.combine_positions)
         results.append(sorted(tuple(r) for r in out.collect()))
     once = U.combine_positions(U.position_changes(rows))
     assert results[0] == results[1] == sorted(tuple(r) for r in once.collect())
