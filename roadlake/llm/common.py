@@ -1,12 +1,12 @@
-"""Helpers the training-data operators share: session settings, tables kept between steps, row numbers, word arrays."""
+"""Helpers the training-data operators share: session settings, row numbers, word arrays."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.session import configure, run_folder
-from roadlake.sources.tables import read_table
+from roadlake.session import configure
+from roadlake.sources.tables import read_table, stored
 
 # Words are runs of anything but ASCII white space.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -22,14 +22,6 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write `df` to a fresh folder under the shared work folder and read it back. Later steps then start from
-    these files, whatever executors are lost, and do not repeat the work before them."""
-    folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def numbered(df: DataFrame, name: str, job: str) -> DataFrame:
     """`df` stored with a unique row number in the column `name`. The number is fixed by the write, so it names a
     row even where ids are NULL or repeat."""

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadlake.llm.common import stored, table, word_count
+from roadlake.llm.common import table, word_count
+from roadlake.sources.tables import stored
 
 # Sources in code-point order take these weights in turn.
 WEIGHTS = (3.0, 1.0, 2.0)

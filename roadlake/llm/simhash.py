@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadlake.llm.common import numbered, stored, table
-from roadlake.llm.components import connected_components
+from roadlake.llm.common import numbered, table
+from roadlake.operators.components import connected_components
+from roadlake.sources.tables import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
