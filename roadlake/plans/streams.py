@@ -25,6 +25,8 @@ from roadlake.streaming.tracks import TRACK_SCHEMA, track_positions
 # What each readings stream keeps of its feed, beside record id, device and time.
 MEASURES = {VEHICLE: ("speed",), WEATHER: ("temperature", "air_quality_index"), EMERGENCY: ("incident_id", "type", "status")}
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 STEP_SCHEMA = schema("journey_id BIGINT, seq INT, gap_s INT, dlat_u INT, dlon_u INT")
 
 
@@ -35,14 +37,22 @@ def decoded_stream(spark: SparkSession, transport: Transport, feed: Feed) -> Dat
 
 def run_to_parquet(df: DataFrame, root: str, name: str, output_mode: str = "append",
                    bounded: bool = True) -> tuple[StreamingQuery, str]:
-    """Start a checkpointed stream into `<root>/data/<name>`; returns the query and the data folder."""
+    """Start a checkpointed stream into `<root>/data/<name>`; returns the query and the data folder.
+
+    A bounded run takes only batches that have data: state that expires by the clock asks for another batch each time,
+    so the run would never end. What has expired goes with the next run's data."""
     data, checkpoint = f"{root}/data/{name}", f"{root}/checkpoints/{name}"
     bind_checkpoint(df.sparkSession, checkpoint, data)
     writer = (df.writeStream.format("parquet").outputMode(output_mode).option("checkpointLocation", checkpoint)
               .option("path", data))
-    if bounded:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(), data
+    if not bounded:
+        return writer.start(), data
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(EMPTY_BATCHES)
+    conf.set(EMPTY_BATCHES, "false")  # a stream keeps the settings it started with
+    try:
+        return writer.trigger(availableNow=True).start(), data
+    finally:
+        conf.set(EMPTY_BATCHES, before)
 
 
 def _run(df: DataFrame, root: str, name: str, schema: str | T.StructType) -> DataFrame:

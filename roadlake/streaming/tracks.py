@@ -4,7 +4,7 @@ Analytic windows are not available on streams, so each journey is a state group
 `applyInPandasWithState`. Steps may arrive out of order, repeated, or in any batch split: a step is held in
 the journey's state until every lower seq has arrived, then emitted with its absolute time and position.
 Steps from the first arrival on are never emitted, and an arrived journey keeps its state so that later
-steps cannot restart it. The same rules as the batch rebuild, so both give identical rows.
+steps cannot restart it. State goes once a journey has been silent for SILENT_DAYS. The same rules as the batch rebuild, so both give identical rows.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRACK_SCHEMA = "journey_id BIGINT, device_id STRING, seq INT, event_time TIMESTAMP, latitude DOUBLE, longitude DOUBLE"
 STATE_SCHEMA = "next_seq INT, gap_sum BIGINT, lat_u BIGINT, lon_u BIGINT, arrived BOOLEAN, pending STRING"
 
+# A journey takes hours; after this many days without any report its state is dropped.
+SILENT_DAYS = 30
+
 _MICRO = 1_000_000.0
 
 
@@ -41,6 +44,9 @@ def _as_int(value) -> int:
 def advance_journey(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold a journey's newly arrived steps into its state and emit the steps that became final."""
     (journey_id,) = key
+    if state.hasTimedOut:
+        state.remove()
+        return
     if state.exists:
         next_seq, gap_sum, lat, lon, arrived, pending_text = state.get
         pending = {int(k): v for k, v in json.loads(pending_text).items()}
@@ -74,6 +80,7 @@ def advance_journey(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
             out.append((journey_id, info["device_id"], next_seq, when, lat / _MICRO, lon / _MICRO))
             next_seq += 1
     state.update((next_seq, gap_sum, lat, lon, arrived, json.dumps(pending)))
+    state.setTimeoutDuration(SILENT_DAYS * 86_400_000)
     yield pd.DataFrame(out, columns=["journey_id", "device_id", "seq", "event_time", "latitude", "longitude"])
 
 
@@ -88,4 +95,4 @@ def track_positions(steps: DataFrame, journeys: DataFrame, routes: DataFrame) ->
             .select("journey_id", "seq", "gap_s", "dlat_u", "dlon_u", "device_id", "started_at", "o_lat", "o_lon",
                     "d_lat", "d_lon"))
     return legs.groupBy("journey_id").applyInPandasWithState(
-        advance_journey, TRACK_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        advance_journey, TRACK_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)

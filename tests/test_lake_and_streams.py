@@ -2,6 +2,7 @@
 evolution, views, idempotent loads, order-independent merges, and streaming tracks equal to the batch rebuild."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from roadlake.sources.lake import CheckpointMismatch, bind_checkpoint, lake_targ
 from roadlake.sources.transport import ParquetLog, read_log
 from roadlake.sources.tables import broker_log
 from roadlake.streaming.landing import land_feed, read_landed
+from roadlake.streaming.tracks import advance_journey
 from tests import brute
 
 
@@ -175,6 +177,13 @@ def test_track_stream_equals_batch_rebuild_in_any_batching(spark, tables, scratc
     assert got == want
 
 
+def test_state_of_a_silent_journey_is_dropped():
+    state = Mock(hasTimedOut=True)
+    assert list(advance_journey((1,), iter([]), state)) == []
+    state.remove.assert_called_once()
+    state.update.assert_not_called()
+
+
 def test_streaming_dedup_and_join(spark, tables):
     dedup = streams.stream_dedup_within_watermark(spark, tables).collect()
     assert Counter(r["id"] for r in dedup) == Counter(r["id"] for r in brute.clean(tables, VEHICLE.topic))
