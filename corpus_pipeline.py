@@ -7,7 +7,6 @@ adds the shard and the place in it. `run` writes every stage's result to the sha
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlake.llm import quality
 from roadlake.llm.common import table
@@ -20,9 +19,7 @@ from roadlake.sources.tables import stored
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the labelled ones among `docs`."""
-    names = docs.columns
-    model = quality.fit_on_labels(docs, table(spark, tables, "labels"))
-    return model.score(docs, name="_quality").where(F.col("_quality") >= quality.THRESHOLD).select(*(f"`{c}`" for c in names))
+    return quality.keep_good(docs, quality.fit_on_labels(docs, table(spark, tables, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -22,6 +22,17 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
+def renamed(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """`df` with columns c0, c1, ..., so that none clashes with those a job adds, and the new name of each old one."""
+    names = {name: f"c{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def restored(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns of `df` that `names` lists (see `renamed`), under their old names."""
+    return df.select(*names.values()).toDF(*names)
+
+
 def numbered(df: DataFrame, name: str, job: str) -> DataFrame:
     """`df` stored with a unique row number in the column `name`. The number is fixed by the write, so it names a
     row even where ids are NULL or repeat."""

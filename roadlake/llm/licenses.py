@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import table
+from roadlake.llm.common import renamed, restored, table
 from roadlake.llm.license_texts import LICENSES
 
 # Spellings and words that copies of a licence use for the same thing, in lower case and without spaces.
@@ -45,13 +45,14 @@ def scan_licenses(texts: DataFrame, known: DataFrame, text: str = "text") -> Dat
     a text of one line counts as whole. NULL and empty texts match nothing. `known` (see `known_digests`) is a short
     list kept with the library, so Spark broadcasts it; input columns of the added names are replaced.
     """
-    names = [c for c in texts.columns if c not in ("license_id", "line")]
-    keep = [c for c in names if c != text]
-    lines = texts.select(*keep, bare_lines(F.col(text)).alias("_lines"))
+    plain, names = renamed(texts)
+    kept = {old: new for old, new in names.items() if old not in (text, "license_id", "line")}
+    keep = kept.values()
+    lines = plain.select(*keep, bare_lines(F.col(names[text])).alias("_lines"))
     parts = F.when(F.size("_lines") > 1, F.concat(F.array(F.array_join("_lines", "")), "_lines")).otherwise(F.col("_lines"))
     pieces = lines.select(*keep, F.posexplode(parts).alias("line", "_piece")).where("length(_piece) > 0")
-    return (pieces.withColumn("digest", digest(F.col("_piece"))).join(F.broadcast(known), "digest")
-            .select(*keep, "license_id", "line"))
+    found = pieces.withColumn("digest", digest(F.col("_piece"))).join(F.broadcast(known), "digest")
+    return restored(found, {**kept, "license_id": "license_id", "line": "line"})
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadlake.llm.common import table, word_count
+from roadlake.llm.common import renamed, restored, table, word_count
 from roadlake.sources.tables import stored
 
 # Sources in code-point order take these weights in turn.
@@ -74,7 +74,9 @@ def curriculum(docs: DataFrame, size: str = "size", order: str = "draw", source:
     whole source.
     """
     cells = max(1, docs.count() // ROWS_PER_CELL)
-    docs = docs.withColumns({"_size": F.coalesce(F.col(size), F.lit(0)).cast("long"), "_source": F.col(source), "_order": F.col(order)})
+    docs, names = renamed(docs)
+    docs = docs.withColumns({"_size": F.coalesce(F.col(names[size]), F.lit(0)).cast("long"), "_source": F.col(names[source]),
+                             "_order": F.col(names[order])})
     docs = docs.withColumn("_part", F.floor((F.col("_order") / F.lit(2.0 ** 64) + 0.5) * cells))
     docs = docs.withColumn("_cell", F.concat_ws(":", "_part", "_source"))  # skips a NULL source, unlike an empty one
     sums = stored(docs.groupBy("_cell", F.col("_part").alias("part"), F.col("_source").alias("source"))
@@ -92,8 +94,8 @@ def curriculum(docs: DataFrame, size: str = "size", order: str = "draw", source:
     rounds = F.array(*(F.col("_middle") + F.lit(i) * F.col("_source_size") for i in range(repeats)))
     taken = F.filter(rounds, lambda m: m < F.col("_target"))
     positions = F.transform(taken, lambda m: _time_of(m / F.col("_target"), F.col("_trend")))
-    result = placed.withColumns({"source_size": F.col("_source_size"), "target": F.col("_target"), "positions": positions})
-    return result.drop("_size", "_source", "_order", "_part", "_cell", "_before", "_source_size", "_target", "_trend", "_middle")
+    return restored(placed.withColumn("_positions", positions),
+                    {**names, "source_size": "_source_size", "target": "_target", "positions": "_positions"})
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,9 +109,7 @@ def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **shares) -> DataFrame:
     """The documents that the mix takes, one row per copy, sorted by training position. Columns stay as they are."""
-    names = docs.columns
-    plain = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)))
-    at = {c: f"c{names.index(c)}" for c in (doc_id, text, source)}
-    drawn = plain.withColumns({"size": word_count(F.col(at[text])), "draw": F.xxhash64(at[doc_id], at[text])})
-    placed = curriculum(drawn, source=at[source], **shares).withColumn("position", F.explode("positions"))
-    return placed.orderBy("position", "draw").select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(names)))
+    plain, names = renamed(docs)
+    drawn = plain.withColumns({"size": word_count(F.col(names[text])), "draw": F.xxhash64(names[doc_id], names[text])})
+    placed = curriculum(drawn, source=names[source], **shares).withColumn("position", F.explode("positions"))
+    return restored(placed.orderBy("position", "draw"), names)

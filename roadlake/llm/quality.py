@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.calibration import held_out, isotonic, labelled_texts
-from roadlake.llm.common import table
+from roadlake.llm.common import renamed, restored, table
 from roadlake.sources.tables import stored
 
 FEATURES = 192
@@ -141,6 +141,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality(labelled_texts(docs, labels, "quality", FOLDS, LEFT_OUT, MAX_TRAINING_ROWS))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """`docs` without the texts that `model` scores below THRESHOLD. Columns stay as they are, whatever their names."""
+    plain, names = renamed(docs)
+    return restored(model.score(plain, names[text]).where(F.col("score") >= THRESHOLD), names)
+
+
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality score, learned from the labels that are not held out."""
     docs = table(spark, tables, "documents").select("doc_id", "text")

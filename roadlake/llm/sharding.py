@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadlake.llm.common import table
+from roadlake.llm.common import renamed, restored, table
 from roadlake.sources.tables import stored
 
 SHARDS = 8
@@ -59,9 +59,9 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS) ->
     The plan is made from at most RING_SLOTS counts, whatever the input's size. Rows are counted off where they lie:
     their number in their file part, and how many of their ring slot lie in parts before it.
     """
-    spark, names = rows.sparkSession, [c for c in rows.columns if c not in ("shard", "slot")]
-    plain = rows.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)),
-                        F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(RING_SLOTS)).cast("int").alias("ring"))
+    spark = rows.sparkSession
+    plain, names = renamed(rows.drop("shard", "slot"))
+    plain = plain.withColumn("ring", F.pmod(F.xxhash64(names[key]), F.lit(RING_SLOTS)).cast("int"))
     rows = stored(plain.sortWithinPartitions("ring").select(
         "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("seq")), "ring")
     parts = stored(rows.groupBy("part", "ring").agg(F.min("seq").alias("first"), F.count("*").alias("n")), "parts")
@@ -74,9 +74,9 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS) ->
     parts = stored(parts.select("part", "ring", (before - F.col("first")).alias("before")), "parts")
     at = F.col("seq") + F.col("before")
     run = F.get(F.filter("runs", lambda r: (r["first"] <= at) & (at < r["end"])), F.lit(0))
-    return (rows.join(parts, ["part", "ring"]).join(F.broadcast(plan), "ring").withColumn("run", run).withColumn("at", at)
-            .select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(names)), F.col("run.shard").alias("shard"),
-                    (F.col("run.place") + F.col("at") - F.col("run.first")).alias("slot")))
+    placed = (rows.join(parts, ["part", "ring"]).join(F.broadcast(plan), "ring").withColumn("run", run).withColumn("at", at)
+              .withColumns({"shard": F.col("run.shard"), "slot": F.col("run.place") + F.col("at") - F.col("run.first")}))
+    return restored(placed, {**names, "shard": "shard", "slot": "slot"})
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:

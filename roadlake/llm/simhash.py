@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadlake.llm.common import numbered, table
+from roadlake.llm.common import numbered, renamed, restored, table
 from roadlake.operators.components import connected_components
 from roadlake.sources.tables import stored
 
@@ -95,14 +95,12 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` with one row left of each near-duplicate group: that with the smallest id, NULL ids last; of equal ids,
     any one row. Columns stay as they are, whatever their names."""
-    names = docs.columns
-    plain = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)))
-    ident, body = f"c{names.index(doc_id)}", f"c{names.index(text)}"
-    rows = numbered(with_fingerprint(plain, body, shingle), "row", "simhash")
+    plain, names = renamed(docs)
+    ident = names[doc_id]
+    rows = numbered(with_fingerprint(plain, names[text], shingle), "row", "simhash")
     groups = stored(group_fingerprints(rows.select(F.col("row").alias("id"), "fingerprint"), "id", max_bits), "groups")
     first = (rows.select("row", ident, "fingerprint").join(groups, "fingerprint").groupBy("component_id")
              .agg(F.min(F.struct(F.col(ident).isNull().alias("unnamed"), F.col(ident), "row")).alias("first"))
              .select("first.row"))
     # The list of kept rows grows with the input, so it is merged with the texts and never broadcast.
-    return rows.join(stored(first, "kept").hint("merge"), "row", "left_semi").select(
-        *(F.col(f"c{i}").alias(c) for i, c in enumerate(names)))
+    return restored(rows.join(stored(first, "kept").hint("merge"), "row", "left_semi"), names)

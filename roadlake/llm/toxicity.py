@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.calibration import held_out, isotonic, labelled_texts
-from roadlake.llm.common import table
+from roadlake.llm.common import renamed, restored, table
 from roadlake.sources.tables import stored
 
 THRESHOLD = 0.3
@@ -139,7 +139,9 @@ class ToxicityModel:
         def calibrated(raw: pd.Series) -> pd.Series:
             return pd.Series(np.interp(raw, boundaries, values).clip(0, 1))
 
-        return self.raw(_with_features(docs, text, self.stems)).withColumn(name, calibrated("_raw")).drop("_raw")
+        plain, names = renamed(docs)
+        scored = self.raw(_with_features(plain, names[text], self.stems)).withColumn("_score", calibrated("_raw"))
+        return restored(scored, {**names, name: "_score"})
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id") -> ToxicityModel:

@@ -86,3 +86,20 @@ def test_stages_accept_an_empty_table(rows, scratch):
     rows([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(docs.sparkSession, docs, scratch).count() == 0
+
+
+def test_columns_keep_their_values_whatever_their_names(rows, scratch):
+    draw = random.Random(8)
+    clashing = ["score", "row", "fingerprint", "part", "ring", "size", "positions", "label", "text_key", "_raw", "_votes", "_cell", "c0", "a.b"]
+    data = [(i, prose(draw, 60) if i % 3 else with_insults(draw, 60), "s", int(i % 3 == 0), *[f"{i}"] * len(clashing)) for i in range(300)]
+    docs = rows(data, ["doc_id", "text", "source", "toxic", *clashing])
+    rows([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    rows([(1, "a passage that no document holds at all, word by word")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    results = [stage(docs.sparkSession, docs, scratch) for _, stage in corpus_pipeline.STAGES]
+    toxicity = fit_toxicity(docs, label="toxic")
+    assert toxicity.trees is not None
+    results.append(toxicity.score(docs, name="toxicity"))
+    for result in results:
+        kept = result.collect()
+        assert result.columns[:len(docs.columns)] == docs.columns and kept
+        assert all(r[name] == str(r["doc_id"]) for r in kept for name in clashing)
