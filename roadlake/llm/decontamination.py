@@ -1,4 +1,4 @@
-"""Benchmark passages inside training documents, found by spaced seeds that tolerate replaced words."""
+"""Benchmark passages inside training documents, found also where words were replaced."""
 
 from __future__ import annotations
 
@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from roadlake.llm.common import table
 from roadlake.sources.tables import stored
 
-# Each mask hashes the words marked 1 in a window and ignores the others.
-MASKS = ("10011111", "11101011", "11110101")
-SPAN = len(MASKS[0])
-# Documents are sampled at every second word, passages at every word.
-STRIDE = 2
+SHORTEST = 8
 MIN_OVERLAP = 0.8
 BLOCK_SEEDS = 1_000_000
 
@@ -24,13 +20,19 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _seeds(texts: DataFrame, words: str, stride: int = 1) -> DataFrame:
-    """One row per window and mask: all columns of `texts`, the window's first word number `at` and its hash `seed`."""
-    windows = F.greatest(F.size(words) - SPAN + 1, F.lit(0))
-    zipped = F.arrays_zip(*(F.slice(words, i + 1, windows).alias(f"w{i}") for i in range(SPAN)))
-    rows = texts.select("*", F.posexplode(zipped).alias("at", "window")).where(F.col("at") % stride == 0)
-    hashes = (F.xxhash64(F.lit(m), *(F.col(f"window.w{i}") for i in range(SPAN) if mask[i] == "1"))
-              for m, mask in enumerate(MASKS))
+def equal_run(words: int, min_overlap: float) -> int:
+    """Length of the run of equal words that is left at least, wherever a passage of `words` words lost as many as
+    `min_overlap` allows."""
+    lost = next(k for k in range(words, -1, -1) if (words - k) / words >= min_overlap)
+    return max(-(-(words - lost) // (lost + 1)), 1)
+
+
+def _seeds(texts: DataFrame, words: str, sizes: list[int]) -> DataFrame:
+    """One row per run of `sizes` words: all columns of `texts`, the run's first word number `at` and its hash `seed`."""
+    windows = F.greatest(F.size(words) - min(sizes) + 1, F.lit(0))
+    zipped = F.arrays_zip(*(F.slice(words, i + 1, windows).alias(f"w{i}") for i in range(max(sizes))))
+    rows = texts.select("*", F.posexplode(zipped).alias("at", "window"))
+    hashes = (F.xxhash64(F.lit(size), *(F.col(f"window.w{i}") for i in range(size))) for size in sizes)
     return rows.select(*texts.columns, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
@@ -40,18 +42,21 @@ def find_passages(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
 
     A text holds a passage if, laid over it at some word, at least `min_overlap` of the passage's words are equal in
     place. Returns `key`, `item_id` and `overlap`, one row per key and passage. Case, punctuation and white space do
-    not count. Passages under SPAN words are too short to tell and are left out; NULL and empty texts hold none; equal
+    not count. Passages under SHORTEST words are too short to tell and are left out; NULL and empty texts hold none; equal
     passages count once, under their smallest item_id. Other columns of `texts` are not used.
 
-    Seeds of texts and passages are joined on their hash; a hit fixes where the passage would start, and the passage
+    Texts and passages are joined on runs of equal words, short enough that one is left whichever words were replaced (see
+    `equal_run`); a hit fixes where the passage would start, and the passage
     is compared there word by word. Texts are read where they lie: the passages come to them, broadcast in blocks of
     about BLOCK_SEEDS seeds, with one pass over the texts for each block.
     """
-    passages = stored(benchmark.select(F.col("item_id"), tokens(F.col("text")).alias("passage")).where(F.size("passage") >= SPAN)
+    passages = stored(benchmark.select(F.col("item_id"), tokens(F.col("text")).alias("passage")).where(F.size("passage") >= SHORTEST)
                       .groupBy("passage", F.xxhash64("passage").alias("passage_key")).agg(F.min("item_id").alias("item_id")), "passages")
-    seeds = passages.agg(F.sum(F.size("passage") - SPAN + 1)).first()[0] or 0
-    blocks = 1 + seeds * len(MASKS) // BLOCK_SEEDS
-    windows = _seeds(texts.select(F.col(key).alias("key"), tokens(F.col(text)).alias("words")), "words", STRIDE)
+    counts = {r["n"]: r["count"] for r in passages.groupBy(F.size("passage").alias("n")).count().collect()}
+    runs = {n: equal_run(n, min_overlap) for n in counts}
+    sizes = sorted(set(runs.values())) or [SHORTEST]
+    blocks = 1 + sum(n * count for n, count in counts.items()) // BLOCK_SEEDS
+    windows = _seeds(texts.select(F.col(key).alias("key"), tokens(F.col(text)).alias("words")), "words", sizes)
     start, length = F.col("at") - F.col("offset"), F.size("passage")
     inside = F.slice("words", F.greatest(start, F.lit(0)) + 1, length)
     beside = F.slice("passage", F.greatest(-start, F.lit(0)) + 1, length)
@@ -59,7 +64,9 @@ def find_passages(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
     found = []
     for block in range(blocks):
         some = passages.where(F.pmod("passage_key", F.lit(blocks)) == block)
-        known = _seeds(some, "passage").select("seed", "passage_key", F.col("at").alias("offset"))
+        known = reduce(DataFrame.union, [
+            _seeds(some.where(F.size("passage").isin([n for n in counts if runs[n] == size])), "passage", [size])
+            .select("seed", "passage_key", F.col("at").alias("offset")) for size in sizes])
         found.append(windows.join(F.broadcast(known), "seed").join(F.broadcast(some), "passage_key")
                      .select("key", "item_id", (equal / length).alias("overlap")).where(F.col("overlap") >= min_overlap))
     return (reduce(DataFrame.union, found).groupBy(F.col("key").alias(key), "item_id").agg(F.max("overlap").alias("overlap")))
