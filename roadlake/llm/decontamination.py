@@ -1,4 +1,4 @@
-"""Benchmark passages inside training documents, found also where words were replaced."""
+"""Benchmark passages inside training documents, found also where words were replaced, dropped or inserted."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from roadlake.llm.common import table
 from roadlake.sources.tables import stored
 
 SHORTEST = 8
+# Longer passages are looked for in stretches of this many words, one beginning every STEP words and one at the end.
+STRETCH, STEP = 20, 10
+# A stretch is compared with as many words of the text, and this many more on either side.
+MARGIN = 4
 MIN_OVERLAP = 0.8
 BLOCK_SEEDS = 1_000_000
 
@@ -21,7 +25,7 @@ def tokens(text: Column) -> Column:
 
 
 def equal_run(words: int, min_overlap: float) -> int:
-    """Length of the run of equal words that is left at least, wherever a passage of `words` words lost as many as
+    """Length of the run of equal words that is left at least, wherever a stretch of `words` words lost as many as
     `min_overlap` allows."""
     lost = next(k for k in range(words, -1, -1) if (words - k) / words >= min_overlap)
     return max(-(-(words - lost) // (lost + 1)), 1)
@@ -36,39 +40,65 @@ def _seeds(texts: DataFrame, words: str, sizes: list[int]) -> DataFrame:
     return rows.select(*texts.columns, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def find_passages(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                  min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """Find the texts that hold a passage of `benchmark` (item_id, text), words replaced or not.
+def _stretches(benchmark: DataFrame) -> DataFrame:
+    """The passages cut into stretches: `item_id`, the words `stretch`, their number `n` and a `stretch_key`."""
+    passages = (benchmark.select(F.col("item_id"), tokens(F.col("text")).alias("passage")).where(F.size("passage") >= SHORTEST)
+                .groupBy("passage").agg(F.min("item_id").alias("item_id")))
+    last = F.greatest(F.size("passage") - STRETCH, F.lit(0))
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(STEP)), F.array(last)))
+    return (passages.select("item_id", "passage", F.explode(starts).alias("start"))
+            .select("item_id", F.slice("passage", F.col("start") + 1, STRETCH).alias("stretch"), F.xxhash64("passage", "start").alias("stretch_key"))
+            .withColumn("n", F.size("stretch")))
+
+
+def _common_words(stretch: Column, n: Column, region: Column) -> Column:
+    """Length of the longest common subsequence of `stretch` (`n` words, 62 at most) and `region`.
 
-    A text holds a passage if, laid over it at some word, at least `min_overlap` of the passage's words are equal in
-    place. Returns `key`, `item_id` and `overlap`, one row per key and passage. Case, punctuation and white space do
-    not count. Passages under SHORTEST words are too short to tell and are left out; NULL and empty texts hold none; equal
-    passages count once, under their smallest item_id. Other columns of `texts` are not used.
+    The bits of a number stand for the words of the stretch, and those that are 0 in the end were matched; each word of
+    the region updates all of them at once (Hyyrö's bit-parallel recurrence)."""
+    full = F.call_function("shiftleft", F.lit(1).cast("long"), n) - 1
+    places = F.transform(region, lambda word: F.aggregate(
+        stretch, F.struct(F.lit(0).cast("long").alias("bits"), F.lit(1).cast("long").alias("bit")),
+        lambda seen, own: F.struct(F.when(own == word, seen.bits.bitwiseOR(seen.bit)).otherwise(seen.bits).alias("bits"), (seen.bit * 2).alias("bit")),
+        lambda seen: seen.bits))
+    left = F.aggregate(places, full, lambda v, m: (v + v.bitwiseAND(m)).bitwiseOR(v.bitwiseAND(F.bitwise_not(m))).bitwiseAND(full))
+    return n - F.bit_count(left)
 
-    Texts and passages are joined on runs of equal words, short enough that one is left whichever words were replaced (see
-    `equal_run`); a hit fixes where the passage would start, and the passage
-    is compared there word by word. Texts are read where they lie: the passages come to them, broadcast in blocks of
-    about BLOCK_SEEDS seeds, with one pass over the texts for each block.
+
+def find_passages(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                  min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    """Find the texts that hold a passage of `benchmark` (item_id, text), or a long part of one, words changed or not.
+
+    A text holds a passage if at least `min_overlap` of the words of one of its stretches stand there in the same order,
+    with at most a few others between them. Passages of up to STRETCH words are one stretch; of longer ones,
+    STRETCH + STEP - 1 words in a row always hold a whole stretch. Returns `key`, `item_id` and `overlap`, the share for
+    the best stretch, one row per key and passage. Case, punctuation and white space do not count. Passages under
+    SHORTEST words are too short to tell and are left out; NULL and empty texts hold none; equal passages count once,
+    under their smallest item_id. Other columns of `texts` are not used.
+
+    Texts and stretches are joined on runs of equal words, short enough that one is left whichever words were replaced or
+    dropped (see `equal_run`); a hit fixes where the stretch would lie, and the text is compared there. Inserted words
+    break runs too: a text with as many replaced words as allowed and others inserted may be missed. Texts are read where
+    they lie: the stretches come to them, broadcast in blocks of about BLOCK_SEEDS seeds, with one pass for each block.
     """
-    passages = stored(benchmark.select(F.col("item_id"), tokens(F.col("text")).alias("passage")).where(F.size("passage") >= SHORTEST)
-                      .groupBy("passage", F.xxhash64("passage").alias("passage_key")).agg(F.min("item_id").alias("item_id")), "passages")
-    counts = {r["n"]: r["count"] for r in passages.groupBy(F.size("passage").alias("n")).count().collect()}
-    runs = {n: equal_run(n, min_overlap) for n in counts}
-    sizes = sorted(set(runs.values())) or [SHORTEST]
+    stretches = stored(_stretches(benchmark), "stretches")
+    counts = {r["n"]: r["count"] for r in stretches.groupBy("n").count().collect()}
+    runs = {n: equal_run(n, min_overlap) for n in range(SHORTEST, STRETCH + 1)}
+    sizes = sorted({runs[n] for n in counts}) or [STRETCH]
     blocks = 1 + sum(n * count for n, count in counts.items()) // BLOCK_SEEDS
     windows = _seeds(texts.select(F.col(key).alias("key"), tokens(F.col(text)).alias("words")), "words", sizes)
-    start, length = F.col("at") - F.col("offset"), F.size("passage")
-    inside = F.slice("words", F.greatest(start, F.lit(0)) + 1, length)
-    beside = F.slice("passage", F.greatest(-start, F.lit(0)) + 1, length)
-    equal = F.size(F.filter(F.zip_with(inside, beside, lambda a, b: a == b), lambda same: same))
+    region = F.slice("words", F.greatest(F.col("at") - F.col("offset") - MARGIN, F.lit(0)) + 1, F.col("n") + 2 * MARGIN)
+    # Few hits share enough different words to be worth the comparison in order.
+    likely = F.size(F.array_intersect("stretch", region)) >= F.size(F.array_distinct("stretch")) - F.floor(F.col("n") * (1 - min_overlap) + 1e-9)
+    overlap = F.when(likely, _common_words(F.col("stretch"), F.col("n"), region) / F.col("n"))
     found = []
     for block in range(blocks):
-        some = passages.where(F.pmod("passage_key", F.lit(blocks)) == block)
+        some = stretches.where(F.pmod("stretch_key", F.lit(blocks)) == block)
         known = reduce(DataFrame.union, [
-            _seeds(some.where(F.size("passage").isin([n for n in counts if runs[n] == size])), "passage", [size])
-            .select("seed", "passage_key", F.col("at").alias("offset")) for size in sizes])
-        found.append(windows.join(F.broadcast(known), "seed").join(F.broadcast(some), "passage_key")
-                     .select("key", "item_id", (equal / length).alias("overlap")).where(F.col("overlap") >= min_overlap))
+            _seeds(some.where(F.col("n").isin([n for n in counts if runs[n] == size])), "stretch", [size])
+            .select("seed", "stretch_key", F.col("at").alias("offset")) for size in sizes])
+        found.append(windows.join(F.broadcast(known), "seed").join(F.broadcast(some), "stretch_key")
+                     .select("key", "item_id", overlap.alias("overlap")).where(F.col("overlap") >= min_overlap))
     return (reduce(DataFrame.union, found).groupBy(F.col("key").alias(key), "item_id").agg(F.max("overlap").alias("overlap")))
 
 
