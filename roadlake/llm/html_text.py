@@ -32,7 +32,8 @@ IMPLIED_ENDS = {
     "body": (frozenset({"head"}), frozenset()),
 }
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>""", re.S)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Cells wider than this are not padded and do not widen their column.
 WIDEST_CELL = 40
@@ -87,6 +88,16 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
     yield from close_to(0)
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element's attributes hide it: one named hidden, or its style."""
+    if "hidden" not in (lower := attributes.lower()) and "style" not in lower:
+        return False
+    values: dict[str, str] = {}
+    for name, *quoted in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(quoted))
+    return "hidden" in values or bool(HIDING_STYLE.search(unescape(values.get("style", ""))))
+
+
 class Flow:
     """Text in lines: white space collapses, and blocks ask for new or empty lines between them."""
 
@@ -133,7 +144,7 @@ def visible_text(html: str | None) -> str:
         opening = event == "open"
         if tag not in VOID:  # hidden elements hide all that they hold
             if opening:
-                hidden.append(tag in UNSEEN or bool(value and HIDDEN.search(value)))
+                hidden.append(tag in UNSEEN or hides(value))
                 unseen += hidden[-1]
             elif hidden.pop():
                 unseen -= 1
