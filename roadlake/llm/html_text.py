@@ -14,7 +14,9 @@ from roadlake.llm.common import table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp template".split())
-UNSEEN = frozenset("head script style noscript iframe template title svg math object audio video canvas datalist".split())
+UNSEEN = frozenset("head script style noscript iframe template title object audio video canvas datalist".split())
+# What drawings (svg) and formulas (math) hold without showing it.
+UNDRAWN = frozenset("annotation annotation-xml defs desc metadata symbol clippath mask marker pattern".split())
 # Lines that a block keeps free before and after itself: 1 starts a new line, 2 leaves an empty line.
 SPACING = dict.fromkeys("div section article header footer nav main aside form fieldset address figure figcaption li dt dd tr "
                         "option legend details summary body html".split(), 1) | dict.fromkeys(
@@ -39,14 +41,21 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 WIDEST_CELL = 40
 
 
+def draws(tag: str, around: bool) -> bool:
+    """Whether an element's content is a drawing or formula; `around` says so of the element that it lies in."""
+    return tag in ("svg", "math") or around and tag != "foreignobject"
+
+
 def elements(html: str) -> Iterator[tuple[str, str, str]]:
     """The document tree in order: ("open", tag, attributes), ("text", tag around it, text) and ("close", tag, "").
     Every open element is closed, also where the page leaves out end tags or nests them wrongly."""
     stack: list[str] = []
+    drawn = [False]  # for the page and each open element
     at, end = 0, html.rfind(">") + 1
 
     def close_to(depth: int) -> Iterator[tuple[str, str, str]]:
         while len(stack) > depth:
+            drawn.pop()
             yield "close", stack.pop(), ""
 
     while at < end and (found := MARKUP.search(html, at, end)):
@@ -74,7 +83,7 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
                 yield from close_to(depth)
                 break
         yield "open", tag, attributes
-        if tag in VOID:
+        if tag in VOID or attributes.endswith("/") and draws(tag, drawn[-1]):
             yield "close", tag, ""
         elif tag in RAW:
             stop = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -83,6 +92,7 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
             at = stop.end() if stop else len(html)
         else:
             stack.append(tag)
+            drawn.append(draws(tag, drawn[-1]))
     if at < len(html):
         yield "text", stack[-1] if stack else "", html[at:]
     yield from close_to(0)
@@ -132,7 +142,7 @@ def aligned(rows: list[list[str]]) -> str:
 def visible_text(html: str | None) -> str:
     """All text of a page that its markup does not hide, in page order. Blocks start on new lines, paragraphs and
     headings stand apart, list items carry a dash or number, and table cells are lined up in columns."""
-    flow, unseen, hidden = Flow(), 0, []
+    flow, unseen, hidden, drawn = Flow(), 0, [], [False]
     lists: list[int | None] = []
     tables: list[tuple[Flow, list[list[str]]]] = []  # flow around the table, its rows
     cells: list[Flow] = []  # flow around the cell's content
@@ -144,14 +154,19 @@ def visible_text(html: str | None) -> str:
         opening = event == "open"
         if tag not in VOID:  # hidden elements hide all that they hold
             if opening:
-                hidden.append(tag in UNSEEN or hides(value))
+                hidden.append(tag in UNSEEN or drawn[-1] and tag in UNDRAWN or hides(value))
                 unseen += hidden[-1]
-            elif hidden.pop():
-                unseen -= 1
-                continue
+                drawn.append(draws(tag, drawn[-1]))
+            else:
+                drawn.pop()
+                if hidden.pop():
+                    unseen -= 1
+                    continue
         if unseen:
             continue
-        if tag == "br":
+        if tag == "text" and drawn[-1]:  # a label of a drawing
+            flow.apart(1)
+        elif tag == "br":
             flow.apart(min(flow.lines + opening, 2))
         elif tag in ("td", "th") and tables:
             if opening:
