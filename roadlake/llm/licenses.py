@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.common import renamed, restored, table
-from roadlake.llm.license_texts import LICENSES
+from roadlake.llm.license_texts import DIGESTS, LICENSES
 
 # Spellings and words that copies of a licence use for the same thing, in lower case and without spaces.
 SPELLINGS = {
@@ -15,14 +15,27 @@ SPELLINGS = {
     "whilst": "while", "fulfill": "fulfil", "judgement": "judgment", "copyrightowner": "copyrightholder", "https": "http",
 }
 
-# A line that names the holder: "Copyright (c) 2020 ...". Wrapped prose may start a line with "copyright" too.
-COPYRIGHT_LINE = r"^[ \t#*/;-]*(?:copyright\s*(?:\(c\)|©|\d{4}|[\[<{(]year)|\(c\)\s|©)"
+# Words with which a licence or notice goes on after its holder, where line breaks were lost.
+OPENINGS = "|".join((
+    "permission is hereby granted", "permission to use, copy", "redistribution and use in source", "everyone is permitted to copy",
+    "(?:this (?:work|project) is )?licensed under ", "released under ", "released into the public domain", "spdx-license-identifier",
+    "this (?:program|library) is free software", "this program comes with "))
+
+# A holder's statement: "Copyright (c) 2020 ..." up to such words or the line's end. Prose may say "copyright" too, and the
+# long licences have items (c).
+HOLDER = (r"(?s)(?:copyright\s*(?:\(c\)|©|\d{4}|[\[<{(](?:year|yyyy))"
+          r"|^[ \t#*/;-]*(?:©|\(c\)\s(?!\s*(?:you must retain|the licenses granted|representations|under patent claims))))"
+          rf".*?(?={OPENINGS}|\z)")
 
 
 def bare_lines(text: Column) -> Column:
-    """A text's lines in lower case, of letters and digits only; lines that name a copyright holder are left empty."""
-    return F.transform(F.split(F.lower(text), "\n"), lambda line: F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(
-        F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")))
+    """A text's lines in lower case, of letters and digits only, without statements of who holds the copyright."""
+    def bare(line: Column) -> Column:
+        named = line.contains("copyright") | line.contains("(c)") | line.contains("©")
+        rest = F.when(named, F.regexp_replace(line, F.lit(HOLDER), F.lit(""))).otherwise(line)
+        return F.regexp_replace(F.regexp_replace(rest, r"[^\p{L}\p{N}]+", ""), "^allrightsreserved$", "")
+
+    return F.transform(F.split(F.lower(text), "\n"), bare)
 
 
 def digest(bare: Column) -> Column:
@@ -32,10 +45,12 @@ def digest(bare: Column) -> Column:
     return F.sha2(bare, 256)
 
 
-def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = LICENSES) -> DataFrame:
-    """`license_id` and `digest` of each known text; equal wordings count once."""
+def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = LICENSES,
+                  digests: list[tuple[str, str]] = DIGESTS) -> DataFrame:
+    """`license_id` and `digest` of each known text, given as text or digest; equal wordings count once."""
     texts = spark.createDataFrame(licenses, "license_id string, text string")
-    return texts.groupBy(digest(F.array_join(bare_lines(F.col("text")), "")).alias("digest")).agg(F.min("license_id").alias("license_id"))
+    made = texts.select("license_id", digest(F.array_join(bare_lines(F.col("text")), "")).alias("digest"))
+    return made.union(spark.createDataFrame(digests, "license_id string, digest string")).groupBy("digest").agg(F.min("license_id").alias("license_id"))
 
 
 def scan_licenses(texts: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
