@@ -24,6 +24,8 @@ FOLDS, LEFT_OUT = 4, 2
 # The model is fitted on this many labelled documents at most, chosen by the hash of their id.
 MAX_TRAINING_ROWS = 20_000
 MAX_LEARNED_STEMS = 4_000
+# With fewer rows of a label than this, a part of the training rows may go without it.
+FEW_ROWS = 10
 # A stem is a word's first letters, so that inflected and compound forms count together.
 STEM = 7
 MIN_STEM_DOCS = 3
@@ -115,7 +117,7 @@ def _with_features(docs: DataFrame, text: str, stems: dict[str, float]) -> DataF
 
 @dataclass
 class ToxicityModel:
-    """Learned lexicon, trees (None: there was nothing to learn from) and calibration curve."""
+    """Learned lexicon, trees (None: too few labels, insults of the fixed list count instead) and calibration curve."""
 
     stems: dict[str, float]
     trees: GBTClassificationModel | None
@@ -123,14 +125,17 @@ class ToxicityModel:
     values: np.ndarray
 
     def raw(self, rows: DataFrame) -> DataFrame:
-        """Add the trees' uncalibrated probability `_raw` to rows that have `_dense` features."""
+        """Add the uncalibrated score `_raw` to rows that have `_dense` features: the trees' probability, or without trees
+        the share of insults, where those near words that address the reader count twice."""
+        if self.trees is None:
+            return rows.withColumn("_raw", F.get("_dense", F.lit(1)) + F.get("_dense", F.lit(3)))
         voted = self.trees.transform(rows.withColumn("_features", array_to_vector("_dense")))
         return voted.withColumn("_raw", F.get(vector_to_array("_votes"), F.lit(1))).drop("_features", "_dense", "_margin", "_votes", "_class")
 
     def score(self, docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """`docs` with the calibrated score in the column `name` (0 to 1; higher is more toxic), replacing a column of
         that name. NULL texts score as empty ones."""
-        if self.trees is None:
+        if len(self.values) == 1:
             return docs.withColumn(name, F.lit(float(self.values[0])))
 
         boundaries, values = self.boundaries, self.values  # the trees cannot travel with a task
@@ -148,17 +153,28 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
     """Learn toxicity from `labelled`, whose `label` is 1 for toxic texts and 0 for others.
 
     By the hash of `key`, two fifths of the rows teach the lexicon, two fifths the trees and one fifth the
-    calibration, so none of the three is judged on rows it has seen. Rows without a label are ignored. If the rows
-    of any part lack one of the two labels, all texts get the share of toxic rows as their score (0 without rows).
+    calibration, so none of the three is judged on rows it has seen. Rows without a label are ignored. If a part lacks
+    one of the two labels, rows of that label are dealt out in turn; with under FEW_ROWS of them, nothing but the calibration
+    is learned, over the fixed list of insults. If all rows have the same label, that is every text's score (0 without rows).
     """
     fold = F.pmod(F.xxhash64(key), F.lit(5))
     part = F.when(fold < 2, "lexicon").when(fold < 4, "trees").otherwise("calibration")
     rows = stored(labelled.where(F.col(label).isNotNull())
-                  .select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), part.alias("part")), "labelled")
+                  .select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), part.alias("part"),
+                          F.monotonically_increasing_id().alias("row")), "labelled")
     seen = {(r["part"], r["label"]): r["count"] for r in rows.groupBy("part", "label").count().collect()}
-    if len(seen) < 6:
-        toxic = sum(n for (_, y), n in seen.items() if y)
-        return ToxicityModel({}, None, np.array([0.0]), np.array([toxic / max(sum(seen.values()), 1)]))
+    totals = {y: sum(n for (_, label), n in seen.items() if label == y) for y in {y for _, y in seen}}
+    if len(totals) < 2:
+        return ToxicityModel({}, None, np.array([0.0]), np.array([float(max(totals, default=0))]))
+    if len(seen) < 6 and min(totals.values()) < FEW_ROWS:
+        model = ToxicityModel({}, None, np.array([0.0]), np.array([0.0]))
+        model.boundaries, model.values = isotonic(model.raw(_with_features(rows, "text", {})), "_raw", "label")
+        return model
+    for lacking in totals if len(seen) < 6 else ():
+        if sum(y == lacking for _, y in seen) < 3:
+            dealt = [r["row"] for r in rows.where(F.col("label") == lacking).orderBy("row").limit(10 * FEW_ROWS).select("row").collect()]
+            turns = F.when(F.col("row").isin(dealt[::5] + dealt[1::5]), "lexicon").when(F.col("row").isin(dealt[2::5] + dealt[3::5]), "trees")
+            rows = rows.withColumn("part", turns.when(F.col("row").isin(dealt[4::5]), "calibration").otherwise(F.col("part")))
     stems = learn_stems(rows.where("part = 'lexicon'"))
     dense = stored(_with_features(rows.where("part <> 'lexicon'"), "text", stems).drop("text"), "features").coalesce(4)
     trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_class", maxIter=20, maxDepth=4, stepSize=0.2,

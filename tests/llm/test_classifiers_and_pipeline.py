@@ -44,6 +44,16 @@ def test_toxicity_without_labels_gives_the_known_share(rows):
     assert [r["score"] for r in fit_toxicity(texts).score(texts).collect()] == [1.0, 1.0]
 
 
+@pytest.mark.parametrize("toxic", [2, 12])
+def test_toxicity_with_few_toxic_rows_still_tells_texts_apart(rows, toxic):
+    draw = random.Random(3)
+    # All toxic rows have the same key, so that they fall into one part.
+    data = [(-1, with_insults(draw, 60) + " you idiot", 1, "x") for _ in range(toxic)] + [(i, prose(draw, 60), 0, "x") for i in range(100)]
+    tried = rows([(1, prose(draw, 60) + " you idiot, you worthless moron", None, None), (2, prose(draw, 60), None, None)], LABELLED)
+    scored = {r["doc_id"]: r["score"] for r in fit_toxicity(rows(data, LABELLED)).score(tried).collect()}
+    assert scored[1] >= 0.3 > scored[2]
+
+
 def test_insults_are_seen_through_disguise_and_near_the_reader():
     plain, disguised, away = (features(t, {}) for t in ("you idiot", "you id1ot", "an idiot"))
     assert plain[1] == disguised[1] == away[1] == 0.5
