@@ -19,13 +19,14 @@ from roadlake.operators.decode import decode_feed
 from roadlake.operators.encode import route_topics
 from roadlake.operators.snapshots import archive_images
 from roadlake.plans.common import clean, table
-from roadlake.plans.streams import delivered_once, follow_readings
 from roadlake.session import configure, run_folder
-from roadlake.sources.lake import lake_target, path_exists
+from roadlake.sources.lake import lake_target
 from roadlake.sources.tables import broker_log
 from roadlake.sources.transport import ParquetLog, Transport, publish, read_log, read_topic
+from roadlake.sources.versions import latest, serve
 from roadlake.streaming.landing import (QUARANTINE, ingest_feeds, land_feed, land_with_quarantine,
                                         read_landed)
+from roadlake.streaming.maintained import Maintained, home, keep_up
 
 LAKE_DB = "lake"
 VIEWS_DB = "lake_views"
@@ -129,12 +130,10 @@ def device_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_query_result(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Run the device summary and store it as Parquet in `folder`, by default one of this run's own; returns what
-    was stored. A folder that exists already is refused, as its files may not be ours to remove."""
+    """Run the device summary and store it as Parquet under `folder`, by default one of this run's own, in place of the
+    result stored there before; returns what was stored."""
     summary = device_summary(spark, tables)
-    target = folder or f"{run_folder(spark, 'export')}/device_summary"
-    C.export_result(summary, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(C.export_result(summary, folder or f"{run_folder(spark, 'export')}/device_summary"))
 
 
 def load_warehouse(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,16 +175,21 @@ def publish_and_land_readings(spark: SparkSession, tables: str, topics: dict[str
         "air_quality_index", "incident_id", "type", "status", "description")
 
 
+INCIDENTS = Maintained("incidents", {EMERGENCY: ("incident_id", "type", "status")},
+                       lambda reports: U.combine_incidents(U.incident_changes(reports)), U.share_of("incident_id"), U.share_of("incident_id"))
+
+
 def maintain_incidents(spark: SparkSession, transport: Transport, root: str) -> DataFrame:
     """Bring the incidents table, one current row per incident, up to date with the emergency feed.
 
-    A stream appends new reports under `root` and remembers how far it has read, so the next run with the same `root`
-    reads only what is new. The table is made from the reports, each counted once however often and in whichever run
-    it was delivered, and readers are switched to it in one step."""
+    Each run with the same `root` reads only new reports and makes anew only the shares of the incidents they belong to.
+    A report counts once, however often and in whichever run it was delivered. Readers of the catalog view
+    `lake.incidents` are switched to the new version in one step."""
     configure(spark)
-    follow_readings(spark, transport, EMERGENCY, root, bounded=True).awaitTermination()
-    reports = delivered_once(spark, EMERGENCY, root)
-    return U.switch_table(spark, f"{LAKE_DB}.incidents", root, U.combine_incidents(U.incident_changes(reports)))
+    keep_up(spark, transport, INCIDENTS, root).awaitTermination()
+    C.create_database(spark, LAKE_DB)
+    folder = home(root, INCIDENTS)
+    return serve(spark, folder, latest(spark, folder), INCIDENTS.name, f"{LAKE_DB}.{INCIDENTS.name}")
 
 
 def latest_incident_status(spark: SparkSession, tables: str) -> DataFrame:
@@ -196,21 +200,21 @@ def latest_incident_status(spark: SparkSession, tables: str) -> DataFrame:
 def maintain_positions(spark: SparkSession, transport: Transport, root: str) -> DataFrame:
     """Bring the device_positions table, one row per device, up to date with the vehicle feed.
 
-    A stream merges each batch of new rows into the table, so every message is read once over all runs with the same
-    `root`. A batch that is repeated after a failure changes nothing, as the newest row wins either way."""
+    A stream merges each batch of new rows into the table under `root`, so every message is read once over all runs with
+    the same `root`. A batch that is repeated after a failure changes nothing, as the newest row wins either way. The
+    catalog view `lake.device_positions` shows the table of the root that was brought up to date last."""
     configure(spark)
-    name, checkpoint = f"{LAKE_DB}.device_positions", f"{root}/checkpoints/positions"
-    if not path_exists(spark, checkpoint):  # a first run does not go on from the table of another root
-        none = spark.createDataFrame([], VEHICLE.schema)
-        U.switch_table(spark, name, root, U.combine_positions(U.position_changes(none)))
+    name = "device_positions"
 
-    def merge(batch: DataFrame, _: int) -> None:
-        U.merge_into(batch.sparkSession, name, root, U.position_changes(batch), U.combine_positions)
+    def merge(batch: DataFrame, _: int = 0) -> None:
+        U.merge_into(batch.sparkSession, root, name, U.position_changes(batch), "device_id", U.combine_positions)
 
+    merge(spark.createDataFrame([], VEHICLE.schema))
     rows = decode_feed(read_topic(spark, transport, VEHICLE.topic), VEHICLE, filter_topic=False)
-    rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    (rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoints/positions")
+     .trigger(availableNow=True).start().awaitTermination())
+    C.create_database(spark, LAKE_DB)
+    return serve(spark, root, latest(spark, root), name, f"{LAKE_DB}.{name}")
 
 
 def upsert_device_last_position(spark: SparkSession, tables: str) -> DataFrame:

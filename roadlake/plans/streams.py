@@ -5,28 +5,25 @@ vehicle-weather pairs that take in late readings, and the streaming track rebuil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from roadlake.feeds import EMERGENCY, VEHICLE, WEATHER, Feed, schema
+from roadlake.feeds import VEHICLE, WEATHER, Feed, schema
 from roadlake.operators.decode import decode_feed
-from roadlake.operators.dedup import DELIVERY_ORDER, first_delivered
 from roadlake.operators.tracks import planned_routes
 from roadlake.plans.common import bounded_broadcast, table
 from roadlake.session import configure, run_folder
-from roadlake.sources.lake import bind_checkpoint
+from roadlake.sources.lake import lake_target
 from roadlake.sources.tables import broker_log
 from roadlake.sources.transport import ParquetLog, Transport, read_topic
 from roadlake.streaming.aggregations import dedup_within_watermark, hourly_speed, join_vehicle_weather, sliding_speed
+from roadlake.streaming.landing import land_parquet
+from roadlake.streaming.maintained import Maintained, keep_up, result
 from roadlake.streaming.tracks import TRACK_SCHEMA, track_positions
 
-# What each readings stream keeps of its feed, beside record id, device and time.
-MEASURES = {VEHICLE: ("speed",), WEATHER: ("temperature", "air_quality_index"), EMERGENCY: ("incident_id", "type", "status")}
-
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 STEP_SCHEMA = schema("journey_id BIGINT, seq INT, gap_s INT, dlat_u INT, dlon_u INT")
 
 
@@ -35,30 +32,10 @@ def decoded_stream(spark: SparkSession, transport: Transport, feed: Feed) -> Dat
     return decode_feed(read_topic(spark, transport, feed.topic), feed, filter_topic=False)
 
 
-def run_to_parquet(df: DataFrame, root: str, name: str, output_mode: str = "append",
-                   bounded: bool = True) -> tuple[StreamingQuery, str]:
-    """Start a checkpointed stream into `<root>/data/<name>`; returns the query and the data folder.
-
-    A bounded run takes only batches that have data: state that expires by the clock asks for another batch each time,
-    so the run would never end. What has expired goes with the next run's data."""
-    data, checkpoint = f"{root}/data/{name}", f"{root}/checkpoints/{name}"
-    bind_checkpoint(df.sparkSession, checkpoint, data)
-    writer = (df.writeStream.format("parquet").outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .option("path", data))
-    if not bounded:
-        return writer.start(), data
-    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(EMPTY_BATCHES)
-    conf.set(EMPTY_BATCHES, "false")  # a stream keeps the settings it started with
-    try:
-        return writer.trigger(availableNow=True).start(), data
-    finally:
-        conf.set(EMPTY_BATCHES, before)
-
-
 def _run(df: DataFrame, root: str, name: str, schema: str | T.StructType) -> DataFrame:
-    query, data = run_to_parquet(df, root, name)
-    query.awaitTermination()
-    return df.sparkSession.read.schema(schema).parquet(data)
+    target = lake_target(root, name)
+    land_parquet(df, target).awaitTermination()
+    return df.sparkSession.read.schema(schema).parquet(target.data)
 
 
 def stream_dedup_within_watermark(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,47 +45,43 @@ def stream_dedup_within_watermark(spark: SparkSession, tables: str) -> DataFrame
     return _run(rows, run_folder(spark, "stream-dedup"), "vehicle_dedup", VEHICLE.schema)
 
 
-def follow_readings(spark: SparkSession, transport: Transport, feed: Feed, root: str, bounded: bool = False) -> StreamingQuery:
-    """Start the stream that decodes a feed once and appends its readings to `<root>/data/<topic>_readings`, with
-    the place of each in the log. It keeps no state and drops no late row; restarted, it goes on from its checkpoint."""
-    configure(spark)
-    rows = decode_feed(read_topic(spark, transport, feed.topic), feed, keep=DELIVERY_ORDER, filter_topic=False)
-    whole = rows.filter(F.col("id").isNotNull()).select("id", "device_id", "timestamp", *MEASURES[feed], *DELIVERY_ORDER)
-    return run_to_parquet(whole, root, f"{feed.topic}_readings", bounded=bounded)[0]
+def _located(rows: DataFrame) -> DataFrame:
+    """Readings that have a device; those without a time are in no day."""
+    return rows.filter(F.col("device_id").isNotNull())
 
 
-def delivered_once(spark: SparkSession, feed: Feed, root: str) -> DataFrame:
-    """All readings appended so far, of each record id the first delivered copy."""
-    kinds = {f.name: f.dataType.simpleString() for f in feed.schema.fields}
-    columns = ", ".join(f"{name} {kinds[name]}" for name in ("id", "device_id", "timestamp", *MEASURES[feed]))
-    return first_delivered(spark.read.schema(f"{columns}, partition INT, offset BIGINT").parquet(f"{root}/data/{feed.topic}_readings"))
+def _day(column: str) -> Callable[[], Column]:
+    return lambda: F.to_date(column).cast("string")
 
 
-def current_readings(spark: SparkSession, feed: Feed, root: str) -> DataFrame:
-    """All readings appended so far that have a device and a time, each once."""
-    return delivered_once(spark, feed, root).filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+HOURLY_SPEED = Maintained("hourly_speed", {VEHICLE: ("speed",)}, lambda rows: hourly_speed(_located(rows)), _day("timestamp"), _day("hour"))
+SPEED_WINDOWS = Maintained("speed_windows", {VEHICLE: ("speed",)}, lambda rows: sliding_speed(_located(rows)), _day("timestamp"),
+                           _day("window_start"), days_before=1)
+VEHICLE_WEATHER = Maintained("vehicle_weather", {VEHICLE: ("speed",), WEATHER: ("temperature", "air_quality_index")},
+                             lambda vehicle, weather: join_vehicle_weather(_located(vehicle), weather), _day("timestamp"), _day("timestamp"))
 
 
-def _followed(spark: SparkSession, tables: str, job: str, *feeds: Feed) -> list[DataFrame]:
-    root = run_folder(spark, job)
-    for query in [follow_readings(spark, broker_log(tables), feed, root, bounded=True) for feed in feeds]:
-        query.awaitTermination()
-    return [current_readings(spark, feed, root) for feed in feeds]
+def maintain(spark: SparkSession, transport: Transport, table: Maintained, root: str) -> DataFrame:
+    """Take in what is new in the log and return the table. With a `root` that stays, a run reads only new messages and
+    makes anew only the days (or shares of the keys) they belong to, however late they are."""
+    configure(spark)
+    keep_up(spark, transport, table, root).awaitTermination()
+    return result(spark, table, root)
 
 
 def device_hourly_speed(spark: SparkSession, tables: str) -> DataFrame:
-    """Speed per device and hour from the vehicle readings stream, late readings included."""
-    return hourly_speed(*_followed(spark, tables, "hourly-speed", VEHICLE))
+    """Speed per device and hour after one run over the whole log, late readings included."""
+    return maintain(spark, broker_log(tables), HOURLY_SPEED, run_folder(spark, "hourly-speed"))
 
 
 def stream_device_speed_windows(spark: SparkSession, tables: str) -> DataFrame:
-    """Speed per device in ten-minute windows every five minutes from the vehicle readings stream."""
-    return sliding_speed(*_followed(spark, tables, "speed-windows", VEHICLE))
+    """Speed per device in ten-minute windows every five minutes, after one run over the whole log."""
+    return maintain(spark, broker_log(tables), SPEED_WINDOWS, run_folder(spark, "speed-windows"))
 
 
 def stream_feed_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Vehicle and weather readings of the same device and time, from two streams, whichever side comes first."""
-    return join_vehicle_weather(*_followed(spark, tables, "stream-join", VEHICLE, WEATHER))
+    """Vehicle and weather readings of the same device and time, whichever comes first, after one run over the whole log."""
+    return maintain(spark, broker_log(tables), VEHICLE_WEATHER, run_folder(spark, "stream-join"))
 
 
 def step_stream(spark: SparkSession, steps: ParquetLog) -> DataFrame:

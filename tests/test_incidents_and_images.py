@@ -140,7 +140,12 @@ def test_repair_sends_only_what_is_missing(spark, tables, scratch):
 
 def test_positions_are_kept_up_over_runs(spark, odd, scratch):
     want = {tuple(r) for r in lake.upsert_device_last_position(spark, odd).collect()}
+    messages(spark, odd).filter("offset < 2").write.parquet(f"{scratch}/other-log")
     for part in (F.col("offset") % 2 == 0, F.col("offset") % 2 == 1):
         messages(spark, odd).filter(part).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
         got = lake.maintain_positions(spark, ParquetLog(f"{scratch}/log"), f"{scratch}/positions")
+        # Another lake takes turns in the same catalog; neither loses a device.
+        other = lake.maintain_positions(spark, ParquetLog(f"{scratch}/other-log"), f"{scratch}/other")
+        assert 0 < other.count() < got.count()
+    got = lake.maintain_positions(spark, ParquetLog(f"{scratch}/log"), f"{scratch}/positions")
     assert {tuple(r) for r in got.collect()} == want and want

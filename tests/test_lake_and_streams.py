@@ -2,8 +2,8 @@
 evolution, views, idempotent loads, order-independent merges, and streaming tracks equal to the batch rebuild."""
 
 from collections import Counter
-from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from roadlake.plans.common import messages
 from roadlake.sources.lake import CheckpointMismatch, bind_checkpoint, lake_target
 from roadlake.sources.transport import ParquetLog, read_log
 from roadlake.sources.tables import broker_log
+from roadlake.sources.versions import VersionConflict, latest, publish, read_parts, serve, write_parts
 from roadlake.streaming.landing import land_feed, read_landed
-from roadlake.streaming.tracks import advance_journey
+from roadlake.streaming.tracks import ARRIVED, advance_journey
 from tests import brute
 
 
@@ -144,13 +145,36 @@ def test_warehouse_and_export_replace_rather_than_double(spark, odd, scratch):
     again = C.load_warehouse(weather, "warehouse_test.weather_data", f"{scratch}/wh").count()
     assert first == again == weather.count()
     target = f"{scratch}/export"
-    C.export_result(weather, target)
-    C.export_result(weather, target, replace=True)
-    assert spark.read.parquet(target).count() == weather.count()
-    foreign = f"{scratch}/foreign"
-    spark.range(1).write.parquet(foreign)
-    with pytest.raises(FileExistsError):
-        C.export_result(weather, foreign, replace=True)
+    spark.range(1).write.parquet(target)  # files of someone else
+    C.export_result(spark.range(3), target)
+    earlier = spark.read.parquet(C.exported(spark, target))
+    stored = C.export_result(weather, target)
+    assert stored == C.exported(spark, target) and spark.read.parquet(stored).count() == weather.count()
+    assert earlier.count() == 3 and spark.read.parquet(f"{target}/*.parquet").count() == 1
+
+
+def test_a_warehouse_load_never_leaves_readers_without_rows(spark, scratch):
+    name = "warehouse_switch.numbers"
+    reading = C.load_warehouse(spark.range(5), name, f"{scratch}/wh")
+    with pytest.raises(Exception, match="unreadable"):
+        C.load_warehouse(spark.range(7).select(F.raise_error(F.lit("unreadable")).cast("long").alias("id")), name)
+    assert spark.table(name).count() == 5
+    assert C.load_warehouse(spark.range(7), name).count() == 7
+    assert reading.count() in (5, 7) and C.table_type(spark, name) == "MANAGED"
+    assert C.load_warehouse(spark.range(3).withColumn("more", F.lit("x")), name).columns == ["id", "more"]
+    with pytest.raises(ValueError):
+        C.load_warehouse(spark.range(3), name)
+
+
+def test_of_two_writers_one_publishes(spark, scratch):
+    first, second = latest(spark, scratch), latest(spark, scratch)
+    written = write_parts(spark.range(4).withColumn("part", F.col("id") % 2), scratch, "numbers")
+    publish(spark, scratch, first.having("numbers", written, spark.range(1).schema))
+    with pytest.raises(VersionConflict):
+        publish(spark, scratch, second)
+    version = latest(spark, scratch)
+    assert version.number == 1 and sorted(r[0] for r in read_parts(spark, scratch, version, "numbers", ["1"]).collect()) == [1, 3]
+    assert serve(spark, scratch, version, "numbers", "default.numbers_now").count() == 4
 
 
 def test_merging_runs_in_any_order_gives_one_table(spark, odd, scratch):
@@ -159,8 +183,9 @@ def test_merging_runs_in_any_order_gives_one_table(spark, odd, scratch):
     results = []
     for k, order in enumerate(((0, 1, 2), (2, 1, 0))):
         for run in order:
-            out = U.merge_into(spark, f"lake_merge.positions_{k}", f"{scratch}/t{k}", changes.filter(F.col("run") == run).drop("run"),
-                               U.combine_positions)
+            version = U.merge_into(spark, f"{scratch}/t{k}", "positions", changes.filter(F.col("run") == run).drop("run"),
+                                   "device_id", U.combine_positions)
+        out = read_parts(spark, f"{scratch}/t{k}", version, "positions")
         results.append(sorted(tuple(r) for r in out.collect()))
     once = U.combine_positions(U.position_changes(rows))
     assert results[0] == results[1] == sorted(tuple(r) for r in once.collect())
@@ -177,11 +202,23 @@ def test_track_stream_equals_batch_rebuild_in_any_batching(spark, tables, scratc
     assert got == want
 
 
-def test_state_of_a_silent_journey_is_dropped():
-    state = Mock(hasTimedOut=True)
-    assert list(advance_journey((1,), iter([]), state)) == []
-    state.remove.assert_called_once()
-    state.update.assert_not_called()
+def test_a_journey_goes_on_after_any_silence_and_leaves_a_small_mark():
+    class Kept:
+        exists, get = False, None
+
+        def update(self, values):
+            self.exists, self.get = True, values
+
+    def report(*steps):
+        rows = [(seq, 60, 10, 0, "V", pd.Timestamp("2026-03-02"), 0, 0, 100, 0) for seq in steps]
+        out = advance_journey((7,), iter([pd.DataFrame(rows, columns=["seq", "gap_s", "dlat_u", "dlon_u", "device_id", "started_at", "o_lat", "o_lon", "d_lat", "d_lon"])]), state)
+        return [seq for part in out for seq in part["seq"]]
+
+    state = Kept()
+    assert report(2, 1, 4) == [1, 2]
+    assert report(3, 1) == [3, 4]  # whenever these come: nothing in the state depends on the clock
+    assert report(*range(5, 12)) == [5, 6, 7, 8, 9]  # the tenth step arrives
+    assert report(1, 2, 3, 10, 11, 12) == [] and state.get == ARRIVED
 
 
 def test_streaming_dedup_and_join(spark, tables):

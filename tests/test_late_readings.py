@@ -2,21 +2,18 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadlake.feeds import ENVELOPE, VEHICLE, WEATHER
-from roadlake.plans import streams
 from roadlake.plans.common import clean, messages
+from roadlake.plans.streams import HOURLY_SPEED, SPEED_WINDOWS, VEHICLE_WEATHER, maintain
 from roadlake.sources.transport import ParquetLog
-from roadlake.streaming.aggregations import hourly_speed, join_vehicle_weather, sliding_speed
-
-
-def follow(spark, log, root, *feeds):
-    for feed in feeds:
-        streams.follow_readings(spark, ParquetLog(log), feed, root, bounded=True).awaitTermination()
-    return [streams.current_readings(spark, feed, root) for feed in feeds]
+from roadlake.sources.versions import latest
+from roadlake.streaming.aggregations import sliding_speed
+from roadlake.streaming.maintained import home, result, take_in
 
 
 def test_a_partition_that_arrives_last_still_counts(spark, data_dir, scratch):
@@ -24,26 +21,48 @@ def test_a_partition_that_arrives_last_still_counts(spark, data_dir, scratch):
     sent = messages(spark, tables)
     for part in (F.col("partition") != 0, F.col("partition") == 0):  # the second run brings a whole week again
         sent.filter(part).coalesce(1).write.mode("append").parquet(log)
-        vehicle, weather = follow(spark, log, scratch, VEHICLE, WEATHER)
+        hourly, sliding, pairs = (maintain(spark, ParquetLog(log), t, scratch) for t in (HOURLY_SPEED, SPEED_WINDOWS, VEHICLE_WEATHER))
     keyed = [clean(spark, tables, f).filter("device_id IS NOT NULL AND timestamp IS NOT NULL") for f in (VEHICLE, WEATHER)]
     want = {(r["device_id"], r["hour"]): (r["readings"], r["avg_speed"], r["max_speed"]) for r in keyed[0]
             .groupBy("device_id", F.date_trunc("hour", "timestamp").alias("hour"))
             .agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed")).collect()}
-    got = {(r["device_id"], r["hour"]): (r["readings"], r["avg_speed"], r["max_speed"]) for r in hourly_speed(vehicle).collect()}
+    got = {(r["device_id"], r["hour"]): (r["readings"], r["avg_speed"], r["max_speed"]) for r in hourly.collect()}
     assert got.keys() == want.keys()
     for key, row in want.items():
         assert got[key] == pytest.approx(row), key
-    assert sliding_speed(vehicle).agg(F.sum("readings")).first()[0] == 2 * keyed[0].count()
-    assert join_vehicle_weather(vehicle, weather).count() == keyed[0].join(keyed[1], ["device_id", "timestamp"]).count()
+    assert sliding.agg(F.sum("readings")).first()[0] == 2 * keyed[0].count()
+    rounded = lambda rows: sorted((r["device_id"], r["window_start"], r["readings"], r["avg_speed"] and round(r["avg_speed"], 6)) for r in rows.collect())
+    assert rounded(sliding) == rounded(sliding_speed(keyed[0]))
+    assert pairs.count() == keyed[0].join(keyed[1], ["device_id", "timestamp"]).count()
 
 
-def test_the_first_delivered_copy_counts(spark, scratch):
-    def message(ident, speed, offset, at="2026-03-02T10:20:00"):
-        value = json.dumps({"id": ident, "device_id": "V", "timestamp": at, "speed": speed}).encode()
-        return ident and ident.encode(), value, "vehicle_data", 0, offset, datetime(2026, 3, 2), 0
+def message(ident, speed, offset, at="2026-03-02T10:20:00"):
+    """A made-up vehicle message."""
+    value = json.dumps({"id": ident, "device_id": "V", "timestamp": at, "speed": speed}).encode()
+    return ident and ident.encode(), value, "vehicle_data", 0, offset, datetime(2026, 3, 2), 0
+
 
+def test_the_first_delivered_copy_counts(spark, scratch):
     log = f"{scratch}/log"
     for run in ([message("a", 99.0, 5), message(None, 1.0, 6)], [message("a", 10.0, 2), message("b", 30.0, 7)]):
         spark.createDataFrame(run, ENVELOPE).coalesce(1).write.mode("append").parquet(log)
-        row = hourly_speed(*follow(spark, log, scratch, VEHICLE)).first()
+        row = maintain(spark, ParquetLog(log), HOURLY_SPEED, scratch).first()
     assert (row["readings"], row["avg_speed"], row["max_speed"]) == (2, 20.0, 30.0)
+
+
+def test_only_the_days_of_new_readings_are_read_again(spark, scratch):
+    root = home(scratch, SPEED_WINDOWS)
+    batches = [[message("a", 10.0, 0, "2026-03-01T12:00:00"), message("b", 20.0, 1, "2026-03-04T23:58:00"), message("c", 30.0, 2, "2026-03-08T09:00:00")],
+               [message("d", 40.0, 3, "2026-03-05T00:01:00")], [message("d", 40.0, 4, "2026-03-05T00:01:00")]]
+    take_in(spark, SPEED_WINDOWS, scratch, spark.createDataFrame(batches[0], ENVELOPE), 0)
+    first = latest(spark, root)
+    for (folder,) in (first.folders["vehicle_data"]["2026-03-01"], first.folders["vehicle_data"]["2026-03-08"]):
+        for file in Path(root, folder).glob("*.parquet"):
+            file.write_bytes(b"whoever reads this fails")
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    for number, batch in ((1, batches[1]), (2, batches[2]), (2, batches[1])):  # a copy, then a batch that was taken in already
+        version = take_in(spark, SPEED_WINDOWS, scratch, spark.createDataFrame(batch, ENVELOPE), number)
+    assert version.folders["speed_windows"]["2026-03-08"] == first.folders["speed_windows"]["2026-03-08"]
+    got = {(r["window_start"].isoformat(), r["readings"], r["avg_speed"]) for r in result(spark, SPEED_WINDOWS, scratch).collect()}
+    assert got == {("2026-03-01T11:55:00", 1, 10.0), ("2026-03-01T12:00:00", 1, 10.0), ("2026-03-04T23:50:00", 1, 20.0), ("2026-03-04T23:55:00", 2, 30.0),
+                   ("2026-03-05T00:00:00", 1, 40.0), ("2026-03-08T08:55:00", 1, 30.0), ("2026-03-08T09:00:00", 1, 30.0)}
