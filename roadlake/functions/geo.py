@@ -38,12 +38,12 @@ def grid_cell(degrees: Column, cells_per_degree: int = 10) -> Column:
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
+    """Great-circle distance in km between two points given in degrees; NULL if any of these is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def to_micro(degrees: Column) -> Column:

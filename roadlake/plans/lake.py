@@ -129,6 +129,31 @@ def device_summary(spark: SparkSession, tables: str) -> DataFrame:
     return C.query_lake(spark, DEVICE_SUMMARY_SQL.format(table=name), [name])
 
 
+# Latest position of every registered vehicle, and how far it is from its home route's destination.
+FLEET_STATUS_SQL = """
+WITH seen AS (
+    SELECT device_id, max(struct(timestamp, id, location)) AS last
+    FROM {vehicles}
+    WHERE timestamp IS NOT NULL AND abs({db}.latitude(location)) <= 90 AND abs({db}.longitude(location)) <= 180
+    GROUP BY device_id
+), placed AS (
+    SELECT d.device_id, s.last.timestamp AS last_time, {db}.latitude(s.last.location) AS latitude,
+           {db}.longitude(s.last.location) AS longitude, r.origin_lat, r.origin_lon, r.dest_lat, r.dest_lon
+    FROM {{devices}} d LEFT JOIN seen s ON s.device_id = d.device_id LEFT JOIN {{routes}} r ON r.route_id = d.home_route_id
+)
+SELECT device_id, last_time, latitude, longitude, {db}.km_between(latitude, longitude, dest_lat, dest_lon) AS km_to_destination,
+       {db}.has_arrived(latitude, longitude, origin_lat, origin_lon, dest_lat, dest_lon) AS arrived
+FROM placed
+"""
+
+
+def fleet_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Land and register the vehicle feed, then ask in SQL where each vehicle is and whether it has arrived."""
+    name = _vehicle_table(spark, tables)
+    C.register_functions(spark, LAKE_DB)
+    return spark.sql(FLEET_STATUS_SQL.format(vehicles=name, db=LAKE_DB), devices=table(spark, tables, "devices"), routes=table(spark, tables, "routes"))
+
+
 def export_query_result(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Run the device summary and store it as Parquet under `folder`, by default one of this run's own, in place of the
     result stored there before; returns what was stored."""
