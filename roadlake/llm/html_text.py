@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,8 +32,9 @@ IMPLIED_ENDS = {
     "tr": (frozenset({"tr"}), frozenset({"table"})),
     **dict.fromkeys(("thead", "tbody", "tfoot"), (frozenset({"thead", "tbody", "tfoot", "tr"}), frozenset({"table"}))),
     "option": (frozenset({"option"}), frozenset({"select"})),
-    "body": (frozenset({"head"}), frozenset()),
 }
+# What a head may hold. Anything else, text included, ends it and begins the body.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
@@ -50,16 +52,20 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
     """The document tree in order: ("open", tag, attributes), ("text", tag around it, text) and ("close", tag, "").
     Every open element is closed, also where the page leaves out end tags or nests them wrongly."""
     stack: list[str] = []
+    still_open: Counter[str] = Counter()  # spares a look through the stack for what is not there
     drawn = [False]  # for the page and each open element
     at, end = 0, html.rfind(">") + 1
 
     def close_to(depth: int) -> Iterator[tuple[str, str, str]]:
         while len(stack) > depth:
             drawn.pop()
+            still_open[stack[-1]] -= 1
             yield "close", stack.pop(), ""
 
     while at < end and (found := MARKUP.search(html, at, end)):
         if found.start() > at:
+            if stack and stack[-1] == "head" and html[at:found.start()].strip():
+                yield from close_to(len(stack) - 1)
             yield "text", stack[-1] if stack else "", html[at:found.start()]
         at = found.end()
         closing, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
@@ -68,15 +74,17 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
         tag = tag.lower()
         if closing:
             limits = {"table"} if tag in ("td", "th", "tr", "li", "p") else ()
-            for depth in range(len(stack) - 1, -1, -1):
+            for depth in range(len(stack) - 1, -1, -1) if still_open[tag] else ():
                 if stack[depth] == tag:
                     yield from close_to(depth)
                     break
                 if stack[depth] in limits:
                     break
             continue
+        if stack and stack[-1] == "head" and tag not in IN_HEAD:
+            yield from close_to(len(stack) - 1)
         ends, limits = IMPLIED_ENDS.get(tag, ((), ()))
-        for depth in range(len(stack) - 1, -1, -1) if ends else ():
+        for depth in range(len(stack) - 1, -1, -1) if any(still_open[end] for end in ends) else ():
             if stack[depth] in limits:
                 break
             if stack[depth] in ends:
@@ -92,8 +100,11 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
             at = stop.end() if stop else len(html)
         else:
             stack.append(tag)
+            still_open[tag] += 1
             drawn.append(draws(tag, drawn[-1]))
     if at < len(html):
+        if stack and stack[-1] == "head" and html[at:].strip():
+            yield from close_to(len(stack) - 1)
         yield "text", stack[-1] if stack else "", html[at:]
     yield from close_to(0)
 
@@ -142,16 +153,18 @@ def aligned(rows: list[list[str]]) -> str:
 def visible_text(html: str | None) -> str:
     """All text of a page that its markup does not hide, in page order. Blocks start on new lines, paragraphs and
     headings stand apart, list items carry a dash or number, and table cells are lined up in columns."""
-    flow, unseen, hidden, drawn = Flow(), 0, [], [False]
+    flow, unseen, hidden, drawn, kept = Flow(), 0, [], [False], 0
     lists: list[int | None] = []
     tables: list[tuple[Flow, list[list[str]]]] = []  # flow around the table, its rows
     cells: list[Flow] = []  # flow around the cell's content
     for event, tag, value in elements(html or ""):
         if event == "text":
             if not unseen:
-                flow.add(unescape(value), tag == "pre")
+                flow.add(unescape(value), kept > 0)
             continue
         opening = event == "open"
+        if tag == "pre":  # white space counts in all that it holds
+            kept += 1 if opening else -1
         if tag not in VOID:  # hidden elements hide all that they hold
             if opening:
                 hidden.append(tag in UNSEEN or drawn[-1] and tag in UNDRAWN or hides(value))
