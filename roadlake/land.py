@@ -6,6 +6,7 @@ It runs until it is stopped or a feed fails, and goes on from its checkpoints wh
 from __future__ import annotations
 
 import argparse
+from datetime import datetime
 
 from roadlake.feeds import TOPICS, on_topics
 from roadlake.session import build_session
@@ -21,13 +22,15 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("--lake", required=True, help="folder for landed tables and checkpoints")
     parser.add_argument("--topic", action="append", default=[], metavar="USUAL=NAME",
                         help=f"another name for one of {', '.join(TOPICS)}; may be repeated")
+    parser.add_argument("--start", default="earliest", help="where new landings begin: earliest, latest or a time such as 2026-03-02T16:30 (UTC)")
     parser.add_argument("--once", action="store_true", help="stop when all messages sent so far have landed")
     chosen = parser.parse_args(arguments)
     topics = dict(pair.split("=", 1) for pair in chosen.topic)
     if unknown := set(topics) - set(TOPICS):
         parser.error(f"unknown topics: {', '.join(sorted(unknown))}")
     transport = KafkaTransport(chosen.brokers) if chosen.brokers else ParquetLog(chosen.log)
-    ingest_feeds(build_session("roadlake-landing"), transport, chosen.lake, on_topics(topics), bounded=chosen.once)
+    start = chosen.start if chosen.start in ("earliest", "latest") else datetime.fromisoformat(chosen.start)
+    ingest_feeds(build_session("roadlake-landing"), transport, chosen.lake, on_topics(topics), bounded=chosen.once, start=start)
 
 
 if __name__ == "__main__":

@@ -5,6 +5,7 @@ state tables. Each run writes under its own folder in the shared work folder (`s
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from roadlake.plans.common import clean, table
 from roadlake.session import configure, run_folder
 from roadlake.sources.lake import lake_target
 from roadlake.sources.tables import broker_log
-from roadlake.sources.transport import ParquetLog, Transport, publish, read_log, read_topic
+from roadlake.sources.transport import ParquetLog, Start, Transport, publish, read_log, read_topic
 from roadlake.sources.versions import latest, serve
 from roadlake.streaming.landing import (QUARANTINE, ingest_feeds, land_feed, land_with_quarantine,
                                         read_landed)
@@ -83,6 +84,15 @@ def ingest_five_feeds(spark: SparkSession, tables: str) -> DataFrame:
     return landed_counts(spark, _ingest(spark, tables, "ingest"))
 
 
+def land_from_time(spark: SparkSession, tables: str, start: Start = datetime(2026, 3, 2, 16, 30)) -> DataFrame:
+    """Land the five feeds anew from a point in the log, by default a time (UTC); returns topic, id, device and time of what landed."""
+    configure(spark)
+    root = run_folder(spark, "land-from-time")
+    ingest_feeds(spark, broker_log(tables), root, start=start)
+    landed = [read_landed(spark, root, f).select(F.lit(f.topic).alias("topic"), "id", "device_id", "timestamp") for f in FEEDS]
+    return reduce(DataFrame.unionByName, landed)
+
+
 def land_by_event_date(spark: SparkSession, tables: str) -> DataFrame:
     """Land the weather feed partitioned by UTC event date, so date filters prune to the dates they need."""
     configure(spark)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from roadlake.feeds import ENVELOPE
 from roadlake.sources.lake import path_exists
 
 
+# Where a stream begins: "earliest", "latest", a time (UTC if it has no zone), or offsets as {topic: {partition: offset}}.
+Start = str | datetime | dict[str, dict[int, int]]
+
+
 @dataclass(frozen=True)
 class KafkaTransport:
     """A Kafka cluster. Needs the `spark-sql-kafka-0-10` package on the classpath."""
@@ -24,13 +29,17 @@ class KafkaTransport:
     options: dict[str, str] = field(default_factory=dict)
     min_partitions: int | None = None
 
-    def reader_options(self, topic: str | list[str] | None, starting: str = "earliest") -> dict[str, str]:
+    def reader_options(self, topic: str | list[str] | None, starting: Start = "earliest") -> dict[str, str]:
         """Reader options for some topics (all topics when None); `min_partitions` splits large offset ranges
         into more tasks than topic partitions, so per-message decoding uses every core without a shuffle."""
         chosen = ({"subscribePattern": ".*"} if topic is None
                   else {"subscribe": topic if isinstance(topic, str) else ",".join(topic)})
-        opts = {"kafka.bootstrap.servers": self.bootstrap_servers, **chosen,
-                "startingOffsets": starting, "failOnDataLoss": "true"}
+        opts = {"kafka.bootstrap.servers": self.bootstrap_servers, **chosen, "failOnDataLoss": "true"}
+        if isinstance(starting, datetime):  # partitions without a message since then begin with their next one
+            opts |= {"startingTimestamp": str(int(starting.replace(tzinfo=starting.tzinfo or timezone.utc).timestamp() * 1000)),
+                     "startingOffsetsByTimestampStrategy": "latest"}
+        else:
+            opts["startingOffsets"] = starting if isinstance(starting, str) else json.dumps(starting)
         if self.min_partitions:
             opts["minPartitions"] = str(self.min_partitions)
         return {**opts, **self.options}
@@ -74,15 +83,42 @@ def read_log(spark: SparkSession, transport: Transport, topics: str | list[str]
     return _only_topics(df.select(*ENVELOPE.fieldNames()), topics)
 
 
-def read_topic(spark: SparkSession, transport: Transport, topics: str | list[str], start: str = "earliest") -> DataFrame:
-    """The messages of one or more topics as a stream, starting from the earliest message by default."""
+def start_offsets(spark: SparkSession, log: ParquetLog, topics: str | list[str], start: Start) -> dict[str, dict[int, int]]:
+    """The offset at which each partition of an offline log begins: that of its first message at or after a time, or the
+    next one to come where there is none, or for "latest"."""
+    if start == "earliest" or isinstance(start, dict):
+        return {} if start == "earliest" else start
+    late = F.lit(False)
+    if isinstance(start, datetime):
+        utc = start.astimezone(timezone.utc).replace(tzinfo=None) if start.tzinfo else start
+        late = F.col("timestamp") >= F.lit(utc.isoformat(sep=" ")).cast("timestamp")
+    elif start != "latest":
+        raise ValueError(f"a stream starts at earliest, latest, a time or offsets, not at {start}")
+    first = F.coalesce(F.min(F.when(late, F.col("offset"))), F.max("offset") + 1)
+    found: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in read_log(spark, log, topics).groupBy("topic", "partition").agg(first).collect():
+        found.setdefault(topic, {})[partition] = offset
+    return found
+
+
+def read_topic(spark: SparkSession, transport: Transport, topics: str | list[str], start: Start = "earliest") -> DataFrame:
+    """The messages of one or more topics as a stream, starting from the earliest message by default.
+
+    Kafka's start counts for a new stream only. An offline log has no such memory: a stream that is to be restarted has to
+    be given the same offsets each time (see `start_offsets`), as `land_feed` does."""
     if isinstance(transport, KafkaTransport):
         df = spark.readStream.format("kafka").options(**transport.reader_options(topics, start)).load()
         return df.select(*ENVELOPE.fieldNames())
     reader = spark.readStream.schema(ENVELOPE).options(**transport.options())
     if transport.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(transport.max_files_per_trigger))
-    return _only_topics(reader.parquet(transport.path), topics)
+    messages = _only_topics(reader.parquet(transport.path), topics)
+    begins = [F.lit(x) for topic, parts in start_offsets(spark, transport, topics, start).items()
+              for partition, offset in parts.items() for x in (f"{partition} {topic}", int(offset))]
+    if not begins:
+        return messages
+    begin = F.try_element_at(F.create_map(*begins), F.concat_ws(" ", "partition", "topic"))
+    return messages.filter(F.col("offset") >= F.coalesce(begin, F.lit(0)))
 
 
 def replay_topic(spark: SparkSession, transport: Transport, topic: str, start_offset: int | dict[int, int] = 0,
@@ -90,10 +126,11 @@ def replay_topic(spark: SparkSession, transport: Transport, topic: str, start_of
     """One topic read back as a bounded batch, from `start_offset` (inclusive) to `end_offset` (exclusive) or the
     latest message. Offsets are one number for every partition or a {partition: offset} map."""
     if isinstance(transport, KafkaTransport):
+        everywhere = isinstance(start_offset, int)  # Kafka takes offsets by partition only
         df = (spark.read.format("kafka")
-              .options(**transport.reader_options(topic, offsets_spec(topic, start_offset or None, "earliest")))
+              .options(**transport.reader_options(topic, offsets_spec(topic, None if everywhere else start_offset, "earliest")))
               .option("endingOffsets", offsets_spec(topic, end_offset, "latest")).load())
-        return df.select(*ENVELOPE.fieldNames())
+        return df.select(*ENVELOPE.fieldNames()).filter(_offset_at_least(start_offset if everywhere else 0))
     df = read_log(spark, transport, topic)
     df = df.filter(_offset_at_least(start_offset))
     if end_offset is not None:

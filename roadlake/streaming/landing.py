@@ -6,6 +6,7 @@ all land. Landing is lossless and exactly-once through the file sink's commit lo
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.feeds import FEEDS, Feed
 from roadlake.operators.decode import decode_feed
-from roadlake.sources.lake import LakeTarget, bind_checkpoint, lake_target
-from roadlake.sources.transport import Transport, read_topic
+from roadlake.sources.lake import LakeTarget, bind_checkpoint, lake_target, path_exists, read_text, write_text
+from roadlake.sources.transport import KafkaTransport, Start, Transport, read_topic, start_offsets
 
 WATERMARK_DELAY = "2 minutes"
 
@@ -43,15 +44,29 @@ def land_parquet(df: DataFrame, target: LakeTarget, partition_by: Sequence[str]
     return writer.start()
 
 
-def feed_stream(spark: SparkSession, transport: Transport, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def feed_stream(spark: SparkSession, transport: Transport, feed: Feed, keep: Sequence[str] = (), start: Start = "earliest") -> DataFrame:
     """The feed's topic as a stream of decoded rows with the event-time watermark declared."""
-    return with_event_time(decode_feed(read_topic(spark, transport, feed.topic), feed, keep, filter_topic=False))
+    return with_event_time(decode_feed(read_topic(spark, transport, feed.topic, start), feed, keep, filter_topic=False))
+
+
+def settled_start(spark: SparkSession, transport: Transport, feed: Feed, root: str, start: Start) -> Start:
+    """Where a landing from an offline log begins. It is found once and noted under `root`, so a restart goes on from the
+    checkpoint whatever has been added to the log, and whatever start it is given."""
+    note = f"{root.rstrip('/')}/starts/{feed.topic}.json"
+    if path_exists(spark, note):
+        return {topic: {int(p): o for p, o in parts.items()} for topic, parts in json.loads(read_text(spark, note)).items()}
+    if isinstance(transport, KafkaTransport) or start == "earliest":
+        return start
+    offsets = start_offsets(spark, transport, feed.topic, start)
+    write_text(spark, note, json.dumps(offsets))
+    return offsets
 
 
 def land_feed(spark: SparkSession, transport: Transport, feed: Feed, root: str, bounded: bool = True,
-              partition_by: Sequence[str] = (), extra: dict[str, F.Column] | None = None) -> StreamingQuery:
-    """Land one feed's topic into `<root>/data/<topic>` with its checkpoint in `<root>/checkpoints/<topic>`."""
-    rows = feed_stream(spark, transport, feed)
+              partition_by: Sequence[str] = (), extra: dict[str, F.Column] | None = None, start: Start = "earliest") -> StreamingQuery:
+    """Land one feed's topic into `<root>/data/<topic>` with its checkpoint in `<root>/checkpoints/<topic>`. `start` says
+    where a new landing begins; a restarted one goes on from its checkpoint."""
+    rows = feed_stream(spark, transport, feed, start=settled_start(spark, transport, feed, root, start))
     for name, col in (extra or {}).items():
         rows = rows.withColumn(name, col)
     return land_parquet(rows, lake_target(root, feed), partition_by, bounded, query_name=None)
@@ -84,7 +99,7 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
 
 
 def ingest_feeds(spark: SparkSession, transport: Transport, root: str, feeds: Iterable[Feed] = FEEDS,
-                 bounded: bool = True, block: bool = True) -> list[StreamingQuery]:
+                 bounded: bool = True, block: bool = True, start: Start = "earliest") -> list[StreamingQuery]:
     """Run every feed's landing at once, one query and one checkpoint per feed.
 
     With `block`, waits until all end (bounded runs) or one fails; a failure stops the rest and is raised.
@@ -92,7 +107,7 @@ def ingest_feeds(spark: SparkSession, transport: Transport, root: str, feeds: It
     queries: list[StreamingQuery] = []
     try:
         for f in feeds:
-            queries.append(land_feed(spark, transport, f, root, bounded=bounded))
+            queries.append(land_feed(spark, transport, f, root, bounded=bounded, start=start))
     except BaseException:
         for q in queries:
             q.stop()

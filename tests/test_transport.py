@@ -1,6 +1,7 @@
 """Connector options: what the library asks of a Kafka cluster (no live broker is reachable in tests)."""
 
 import json
+from datetime import datetime
 
 from roadlake.sources.lake import lake_target
 from roadlake.sources.transport import KafkaTransport, ParquetLog, log_in_folder, offsets_spec
@@ -14,6 +15,12 @@ def test_kafka_reader_options_start_from_earliest():
     assert KafkaTransport("b:1").reader_options(["a", "b"])["subscribe"] == "a,b"
 
 
+def test_kafka_starts_at_a_time_or_at_offsets():
+    opts = KafkaTransport("b:1").reader_options("a", datetime(2026, 3, 2, 16, 30))
+    assert opts["startingTimestamp"] == "1772469000000" and "startingOffsets" not in opts
+    assert json.loads(KafkaTransport("b:1").reader_options("a", {"a": {0: 7}})["startingOffsets"]) == {"a": {"0": 7}}
+
+
 def test_replay_offsets_are_per_partition_json():
     assert json.loads(offsets_spec("weather_data", {0: 10, 1: 10}, "earliest")) == {"weather_data": {"0": 10, "1": 10}}
     assert offsets_spec("weather_data", None, "latest") == "latest"
