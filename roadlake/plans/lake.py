@@ -25,6 +25,7 @@ from roadlake.sources.lake import lake_target
 from roadlake.sources.tables import broker_log
 from roadlake.sources.transport import ParquetLog, Start, Transport, publish, read_log, read_topic
 from roadlake.sources.versions import latest, serve
+from roadlake.sources.versions import publish as publish_version
 from roadlake.streaming.landing import (QUARANTINE, ingest_feeds, land_feed, land_with_quarantine,
                                         read_landed)
 from roadlake.streaming.maintained import Maintained, home, keep_up
@@ -241,10 +242,12 @@ def maintain_positions(spark: SparkSession, transport: Transport, root: str) ->
     configure(spark)
     name = "device_positions"
 
-    def merge(batch: DataFrame, _: int = 0) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         U.merge_into(batch.sparkSession, root, name, U.position_changes(batch), "device_id", U.combine_positions)
 
-    merge(spark.createDataFrame([], VEHICLE.schema))
+    if latest(spark, root).number == 0:  # an empty log gives an empty table
+        none = U.combine_positions(U.position_changes(spark.createDataFrame([], VEHICLE.schema)))
+        publish_version(spark, root, latest(spark, root).having(name, {}, none.schema))
     rows = decode_feed(read_topic(spark, transport, VEHICLE.topic), VEHICLE, filter_topic=False)
     (rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoints/positions")
      .trigger(availableNow=True).start().awaitTermination())

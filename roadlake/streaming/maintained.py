@@ -54,11 +54,12 @@ def take_in(spark: SparkSession, table: Maintained, root: str, messages: DataFra
     version = latest(spark, root)
     if version.number and batch <= version.batch:
         return version
+    write = write_parts if batch >= 0 else lambda *_: {}  # before the first batch there are only columns
     touched: set[str] = set()
     for feed, fields in table.feeds.items():
         rows = decode_feed(messages, feed, keep=DELIVERY_ORDER).select("id", "device_id", "timestamp", *fields, *DELIVERY_ORDER)
         rows = rows.withColumn(PART, table.part()).filter(F.col("id").isNotNull() & F.col(PART).isNotNull())
-        written = write_parts(rows, root, feed.topic)
+        written = write(rows, root, feed.topic)
         version = version.having(feed.topic, written, rows.drop(PART).schema, add=True)
         touched |= written.keys()
     results, needed = touched, touched
@@ -69,7 +70,7 @@ def take_in(spark: SparkSession, table: Maintained, root: str, messages: DataFra
     made = made.withColumn(PART, table.result_part())
     chosen = made.filter(F.col(PART).cast("string").isin(sorted(results))) if table.days_before else made
     # Rows of one part are brought together, so that a part is a few large files.
-    written = write_parts(chosen.hint("rebalance", PART), root, table.name)
+    written = write(chosen.hint("rebalance", PART), root, table.name)
     version = version.having(table.name, written, made.drop(PART).schema, parts=results)
     return publish(spark, root, replace(version, batch=batch))
 
