@@ -40,11 +40,11 @@ def test_catalog_tables_and_views_have_the_feeds_columns(spark, odd):
     assert {tuple(r) for r in lake.external_views(spark, odd).collect()} == want
 
 
-def test_export_holds_the_device_summary(spark, odd, scratch):
-    exported = lake.export_query_result(spark, odd, f"{scratch}/summary")
-    assert sorted(map(str, exported.collect())) == sorted(map(str, lake.device_summary(spark, odd).collect()))
-    with pytest.raises(FileExistsError):
-        lake.export_query_result(spark, odd, f"{scratch}/summary")
+def test_export_holds_the_device_summary_however_often_it_runs(spark, odd, scratch):
+    want = sorted(map(str, lake.device_summary(spark, odd).collect()))
+    for _ in range(2):
+        assert sorted(map(str, lake.export_query_result(spark, odd, f"{scratch}/summary").collect())) == want
+    assert sorted(map(str, spark.read.parquet(C.exported(spark, f"{scratch}/summary")).collect())) == want
 
 
 def test_ingest_five_feeds_counts(spark, tables):
