@@ -19,16 +19,16 @@ SPELLINGS = {
 OPENINGS = "|".join((
     "permission is hereby granted", "permission to use, copy", "redistribution and use in source", "everyone is permitted to copy",
     "(?:this (?:work|project) is )?licensed under ", "released under ", "released into the public domain", "spdx-license-identifier",
-    "this (?:program|library) is free software", "this program comes with ", r"\w+ comes with absolutely no warranty"))
+    "this (?:program|library) is free software", "this program comes with "))
 
 # A full stop ends the statement, but not one after an initial or title, or before what still belongs to the name.
 STOP = r"(?<!\b(?:\p{L}|dr|mr|mrs|ms|prof|st))\.(?=\s+(?!(?:and|or|ltd|inc|llc|corp|co|kg)\b|[&<(]))"
 
 # A holder's statement: "Copyright (c) 2020 ..." up to such words, the end of its sentence or the line's end. Prose may say
-# "copyright" too, and the long licences have items (c).
+# "copyright" too, and the long licences have items (c). The GPL's example for "year name of author" goes on to the text's end.
 HOLDER = (r"(?s)(?:copyright\s*(?:\(c\)|©|\d{4}|[\[<{(](?:year|yyyy))"
           r"|^[ \t#*/;-]*(?:©|\(c\)\s(?!\s*(?:you must retain|the licenses granted|representations|under patent claims))))"
-          rf".*?(?:(?={OPENINGS})|{STOP}|\z)(?:\s*all rights reserved\.?)?")
+          rf"(?:\s*year name of author.*?(?:(?={OPENINGS})|\z)|.*?(?:(?={OPENINGS})|{STOP}|\z))(?:\s*all rights reserved\.?)?")
 
 
 def bare_lines(text: Column) -> Column:
