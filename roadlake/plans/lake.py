@@ -26,6 +26,7 @@ from roadlake.sources.tables import broker_log
 from roadlake.sources.transport import ParquetLog, Start, Transport, publish, read_log, read_topic
 from roadlake.sources.versions import latest, serve
 from roadlake.sources.versions import publish as publish_version
+from roadlake.streaming import progress
 from roadlake.streaming.landing import (QUARANTINE, ingest_feeds, land_feed, land_with_quarantine,
                                         read_landed)
 from roadlake.streaming.maintained import Maintained, home, keep_up
@@ -85,6 +86,18 @@ def ingest_five_feeds(spark: SparkSession, tables: str) -> DataFrame:
     return landed_counts(spark, _ingest(spark, tables, "ingest"))
 
 
+def watch_landings(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the five landings and record their progress by batch; returns the record summed up per topic, with the rows
+    landed, those without any value and the newest event time."""
+    configure(spark)
+    root = run_folder(spark, "watched")
+    progress.watch_landings(spark, broker_log(tables), root)
+    topics = spark.createDataFrame([(f.topic,) for f in FEEDS], "topic string")
+    sums = progress.read_progress(spark, root).groupBy("topic").agg(
+        F.sum("landed_rows").alias("landed_rows"), F.sum("null_rows").alias("null_rows"), F.max("newest_event_time").alias("newest_event_time"))
+    return topics.join(sums, "topic", "left").fillna(0, ["landed_rows", "null_rows"])
+
+
 def land_from_time(spark: SparkSession, tables: str, start: Start = datetime(2026, 3, 2, 16, 30)) -> DataFrame:
     """Land the five feeds anew from a point in the log, by default a time (UTC); returns topic, id, device and time of what landed."""
     configure(spark)

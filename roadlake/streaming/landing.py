@@ -7,7 +7,7 @@ all land. Landing is lossless and exactly-once through the file sink's commit lo
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from roadlake.sources.lake import LakeTarget, bind_checkpoint, lake_target, path
 from roadlake.sources.transport import KafkaTransport, Start, Transport, read_topic, start_offsets
 
 WATERMARK_DELAY = "2 minutes"
+Watch = Callable[[DataFrame, Feed], DataFrame]
 
 
 def with_event_time(df: DataFrame, delay: str = WATERMARK_DELAY, column: str = "timestamp") -> DataFrame:
@@ -63,12 +64,14 @@ def settled_start(spark: SparkSession, transport: Transport, feed: Feed, root: s
 
 
 def land_feed(spark: SparkSession, transport: Transport, feed: Feed, root: str, bounded: bool = True,
-              partition_by: Sequence[str] = (), extra: dict[str, F.Column] | None = None, start: Start = "earliest") -> StreamingQuery:
+              partition_by: Sequence[str] = (), extra: dict[str, F.Column] | None = None, start: Start = "earliest",
+              watch: Watch | None = None) -> StreamingQuery:
     """Land one feed's topic into `<root>/data/<topic>` with its checkpoint in `<root>/checkpoints/<topic>`. `start` says
-    where a new landing begins; a restarted one goes on from its checkpoint."""
+    where a new landing begins; a restarted one goes on from its checkpoint. `watch` may add measures to the stream."""
     rows = feed_stream(spark, transport, feed, start=settled_start(spark, transport, feed, root, start))
     for name, col in (extra or {}).items():
         rows = rows.withColumn(name, col)
+    rows = watch(rows, feed) if watch else rows
     return land_parquet(rows, lake_target(root, feed), partition_by, bounded, query_name=None)
 
 
@@ -99,7 +102,8 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
 
 
 def ingest_feeds(spark: SparkSession, transport: Transport, root: str, feeds: Iterable[Feed] = FEEDS,
-                 bounded: bool = True, block: bool = True, start: Start = "earliest") -> list[StreamingQuery]:
+                 bounded: bool = True, block: bool = True, start: Start = "earliest",
+                 watch: Watch | None = None) -> list[StreamingQuery]:
     """Run every feed's landing at once, one query and one checkpoint per feed.
 
     With `block`, waits until all end (bounded runs) or one fails; a failure stops the rest and is raised.
@@ -107,7 +111,7 @@ def ingest_feeds(spark: SparkSession, transport: Transport, root: str, feeds: It
     queries: list[StreamingQuery] = []
     try:
         for f in feeds:
-            queries.append(land_feed(spark, transport, f, root, bounded=bounded, start=start))
+            queries.append(land_feed(spark, transport, f, root, bounded=bounded, start=start, watch=watch))
     except BaseException:
         for q in queries:
             q.stop()
