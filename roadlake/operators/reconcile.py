@@ -16,9 +16,13 @@ from roadlake.feeds import EMERGENCY, FEEDS, TOPICS, Feed
 from roadlake.functions.geo import unpack_location
 from roadlake.functions.payload import computed_once, is_object_text, payload_text
 from roadlake.operators.encode import feed_fields
+from roadlake.sources.tables import stored
 
 STATUSES = ("matched", "duplicated", "changed", "missing", "unexpected")
 
+# Buckets of ids per topic that are compared by checksum.
+BUCKETS = 1 << 16
+
 # Fields compared per feed: every schema field except the emergency snapshot, which the producer never sends.
 IGNORED = {EMERGENCY.topic: {"snapshot"}}
 
@@ -128,6 +132,23 @@ def reconcile_records(sent: DataFrame, landed: DataFrame) -> DataFrame:
     return per.select("topic", "id", "sent_copies", "landed_copies", status.alias("status"))
 
 
+def in_unequal_buckets(sent: DataFrame, landed: DataFrame, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """The records of both sides that may differ: those in buckets of ids whose count or checksums are unequal.
+
+    Only one row per topic and bucket is shuffled to find them, so a clean landing is confirmed without pairing records.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_bucket")
+    record = F.xxhash64("id", "fp")
+
+    def sums(side: DataFrame) -> DataFrame:
+        return side.groupBy("topic", bucket).agg(F.struct(F.count(F.lit(1)), F.bit_xor(record), F.sum(F.pmod(record, F.lit(1 << 31)))).alias("_sums"))
+
+    both = sums(sent).unionByName(sums(landed)).groupBy("topic", "_bucket").agg(F.count(F.lit(1)).alias("_sides"), F.min("_sums").alias("_low"), F.max("_sums").alias("_high"))
+    unequal = stored(both.where("_sides = 1 OR _low != _high").select("topic", "_bucket"), "unequal-buckets")
+    # At most `buckets` rows per topic.
+    return tuple(side.withColumn("_bucket", bucket).join(F.broadcast(unequal), ["topic", "_bucket"], "left_semi").drop("_bucket") for side in (sent, landed))
+
+
 def reconcile_landing(records: DataFrame, spark_topics: DataFrame) -> DataFrame:
     """Per topic: sent, landed, and the count of each status (unexpected counts landed rows)."""
     counts = (records.groupBy("topic")

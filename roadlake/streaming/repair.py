@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS
 from roadlake.operators.encode import route_topics
-from roadlake.operators.reconcile import reconcile_records, sent_fingerprints, table_fingerprints
+from roadlake.operators.reconcile import in_unequal_buckets, reconcile_records, sent_fingerprints, table_fingerprints
 from roadlake.sources.tables import stored
 from roadlake.sources.transport import Transport, publish
 from roadlake.streaming.landing import ingest_feeds, read_landed
@@ -16,7 +16,7 @@ from roadlake.streaming.landing import ingest_feeds, read_landed
 def missing_records(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
     """`topic` and message `key` of every record of `readings` that the landed tables under `root` do not hold."""
     landed = table_fingerprints({f: read_landed(spark, root, f) for f in FEEDS})
-    return (reconcile_records(sent_fingerprints(readings), landed).where("status = 'missing'")
+    return (reconcile_records(*in_unequal_buckets(sent_fingerprints(readings), landed)).where("status = 'missing'")
             .select("topic", F.encode("id", "UTF-8").alias("key")))
 
 
