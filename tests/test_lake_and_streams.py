@@ -67,6 +67,12 @@ def _stage(spark, folder, rows_df):
     rows_df.coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_a_log_in_one_file_or_a_folder_of_files_holds_the_same_messages(spark, odd, scratch):
+    one = read_log(spark, broker_log(odd))
+    one.repartition(3).write.parquet(f"{scratch}/feed_messages.parquet")
+    assert _multiset(read_log(spark, broker_log(scratch)).collect(), one.columns) == _multiset(one.collect(), one.columns)
+
+
 def test_restart_resumes_without_loss_or_repeats(spark, odd, scratch):
     log = read_log(spark, broker_log(odd), VEHICLE.topic)
     staged = ParquetLog(f"{scratch}/log")
