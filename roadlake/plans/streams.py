@@ -18,7 +18,7 @@ from roadlake.plans.common import bounded_broadcast, table
 from roadlake.session import configure, run_folder
 from roadlake.sources.lake import lake_target
 from roadlake.sources.tables import broker_log
-from roadlake.sources.transport import ParquetLog, Transport, read_topic
+from roadlake.sources.transport import ParquetLog, Transport, found_log, read_topic
 from roadlake.streaming.aggregations import dedup_within_watermark, hourly_speed, join_vehicle_weather, sliding_speed
 from roadlake.streaming.landing import land_parquet
 from roadlake.streaming.maintained import Maintained, keep_up, result
@@ -85,6 +85,7 @@ def stream_feed_join(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def step_stream(spark: SparkSession, steps: ParquetLog) -> DataFrame:
+    steps = found_log(spark, steps)
     reader = spark.readStream.schema(STEP_SCHEMA).options(**steps.options())
     if steps.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(steps.max_files_per_trigger))

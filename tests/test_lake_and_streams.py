@@ -208,6 +208,13 @@ def test_track_stream_equals_batch_rebuild_in_any_batching(spark, tables, scratc
     assert got == want
 
 
+def test_step_reports_may_lie_in_a_folder_of_files(spark, odd, scratch):
+    steps = spark.read.parquet(f"{odd}/step_reports.parquet")
+    steps.repartition(3).write.parquet(f"{scratch}/step_reports.parquet")
+    got = streams.track_stream(spark, odd, ParquetLog(scratch, glob="step_reports.parquet"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, streams.track_stream(spark, odd).collect())) != []
+
+
 def test_a_journey_goes_on_after_any_silence_and_leaves_a_small_mark():
     class Kept:
         exists, get = False, None
