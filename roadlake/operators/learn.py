@@ -16,15 +16,21 @@ from roadlake.functions.payload import hour_of
 from roadlake.operators.analytics import aqi_rows, with_position
 
 
+HOTSPOTS = ("hotspot INT, center_lat DOUBLE, center_lon DOUBLE, reports BIGINT, incidents BIGINT, mean_km DOUBLE, "
+            "iterations INT")
+
+
 def incident_hotspots(emergency: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 10_000) -> DataFrame:
     """Cluster incident report locations into `k` hotspots with k-means, iterating until assignments settle
     (centres stop moving); `max_iter` only guards against an endless run. One row per hotspot: centre, reports, distinct incidents and
-    the mean distance of its reports from the centre in km. The located reports are written to the
+    the mean distance of its reports from the centre in km; no rows if no report has a location. The located reports are written to the
     checkpoint folder once, since every k-means round and the final scoring read them."""
     located = (with_position(emergency)
                .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                        & ~F.isnan("latitude") & ~F.isnan("longitude")))
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(located).checkpoint()
+    if features.isEmpty():
+        return features.sparkSession.createDataFrame([], HOTSPOTS)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="hotspot").fit(features)
     centres = model.clusterCenters()
